@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +81,8 @@ def dense_row_number(
     for other directions (see `desc_key`).  Rows tied on the whole order get
     consecutive numbers in any order.
 
-    Small inputs are numbered by one ordered window task.  Larger inputs are
+    Small inputs (at most `single_task_rows`, so their cached copy is
+    bounded) are numbered by one ordered window task.  Larger inputs are
     range-partitioned on the order, sorted inside each partition and written
     to the checkpoint folder, so that partition contents stay fixed; each
     partition's row count then gives its offset (a table with one row per
@@ -89,7 +91,7 @@ def dense_row_number(
     """
     keys = [c.alias(f"__k{i}") for i, c in enumerate(_cols(order))]
     names = [f"__k{i}" for i in range(len(keys))]
-    keyed = df.select("*", *keys)
+    keyed = df.select("*", *keys).persist(StorageLevel.MEMORY_AND_DISK)
     total = keyed.count()
     if total <= single_task_rows:
         window = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names])
@@ -104,6 +106,7 @@ def dense_row_number(
         .sortWithinPartitions(*ordered)
         .checkpoint(eager=True)
     )
+    keyed.unpersist()
     located = ranged.select(
         "*",
         F.spark_partition_id().alias("__part"),

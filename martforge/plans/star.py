@@ -213,7 +213,7 @@ def batch_star(raw: DataFrame) -> dict[str, DataFrame]:
         "dim_category": categories,
         "dim_customer": dim_customer(raw, countries),
         "dim_seller": dim_seller(raw, countries),
-        "dim_product": dim_product(raw, categories, brands, suppliers),
+        "dim_product": bounded_broadcast(dim_product(raw, categories, brands, suppliers)),
         "dim_store": stores,
         "dim_supplier": suppliers,
         "fact_sales": fact_sales(raw, stores),
