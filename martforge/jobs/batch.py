@@ -22,7 +22,7 @@ from martforge.operators.keys import (
     upsert_latest,
 )
 from martforge.plans import analytics, audit, marts, star as starplan
-from martforge.runtime import work_dir
+from martforge.runtime import run_parallel, work_dir
 from martforge.schemas import COUNTRY_ROLES, RAW_ORDER
 from martforge.sources.tables import read_raw, read_raw_second
 
@@ -39,15 +39,26 @@ def federated_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return starplan.federated_star(read_raw(spark, base_dir), read_raw_second(spark, base_dir))
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """Write each table in order (full refresh) and count the written rows."""
+def write_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], name: str, stages: list[list[str]] | None = None
+) -> DataFrame:
+    """Write tables as a full refresh and count the written rows.
+
+    `stages` orders the writes (for example lookups before the dimensions
+    that refer to them); tables within a stage are written concurrently.
+    """
     out = work_dir(spark, name)
-    written = {}
-    for table, df in tables.items():
+    stages = stages or [list(tables)]
+
+    def write(table: str):
         path = f"{out}/{table}"
-        df.write.mode("overwrite").parquet(path)
-        written[table] = spark.read.parquet(path)
-    return audit.table_counts(written)
+        tables[table].write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    written = {}
+    for stage in stages:
+        written.update(run_parallel({t: (lambda t=t: write(t)) for t in stage}))
+    return audit.table_counts({t: written[t] for t in tables})
 
 
 # --------------------------------------------------------------------------
@@ -416,7 +427,8 @@ STAR_TABLES = [
 
 def star_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     s = batch_star(spark, base_dir)
-    return write_tables(spark, {t: s[t] for t in STAR_TABLES}, "star")
+    stages = [STAR_TABLES[:3], STAR_TABLES[3:8], STAR_TABLES[8:]]
+    return write_tables(spark, {t: s[t] for t in STAR_TABLES}, "star", stages)
 
 
 def snowflake_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -429,7 +441,9 @@ def snowflake_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
         "dim_store",
         "fact_sales",
     ]
-    return write_tables(spark, {t: s[t] for t in order}, "snowflake")
+    lookups = list(starplan.SNOWFLAKE_LOOKUPS)
+    stages = [lookups, ["dim_customer", "dim_seller", "dim_supplier", "dim_store"], ["dim_product"], ["fact_sales"]]
+    return write_tables(spark, {t: s[t] for t in order}, "snowflake", stages)
 
 
 def federated_star_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -451,7 +465,13 @@ def federated_star_batch(spark: SparkSession, base_dir: str) -> DataFrame:
             "fact_sales",
         ]
     }
-    counts = write_tables(spark, tables, "federated")
+    stages = [
+        ["dim_country", "dim_category", "dim_brand", "dim_date"],
+        ["dim_customer", "dim_seller", "dim_supplier", "dim_store"],
+        ["dim_product"],
+        ["fact_sales"],
+    ]
+    counts = write_tables(spark, tables, "federated", stages)
     return counts.unionByName(write_tables(spark, topn_reports(s), "federated-reports"))
 
 

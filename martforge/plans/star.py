@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, LongType
 from martforge.functions.clean import parse_mdy, present
 from martforge.operators.joins import bounded_broadcast, resolve_id
 from martforge.operators.keys import dense_row_number, first_per_key, name_lookup
+from martforge.runtime import run_parallel
 from martforge.schemas import (
     COUNTRY_ROLES,
     MAIN_SYSTEM,
@@ -202,11 +203,21 @@ def fact_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
 
 def batch_star(raw: DataFrame) -> dict[str, DataFrame]:
     """The star of the main source: three lookups, five dimensions, one fact."""
-    countries = bounded_broadcast(country_lookup(raw))
-    brands = bounded_broadcast(brand_lookup(raw))
-    categories = bounded_broadcast(category_lookup(raw))
-    suppliers = bounded_broadcast(dim_supplier(raw, countries))
-    stores = bounded_broadcast(dim_store(raw, countries))
+    looked = run_parallel(
+        {
+            "countries": lambda: bounded_broadcast(country_lookup(raw)),
+            "brands": lambda: bounded_broadcast(brand_lookup(raw)),
+            "categories": lambda: bounded_broadcast(category_lookup(raw)),
+        }
+    )
+    countries, brands, categories = looked["countries"], looked["brands"], looked["categories"]
+    keyed = run_parallel(
+        {
+            "suppliers": lambda: bounded_broadcast(dim_supplier(raw, countries)),
+            "stores": lambda: bounded_broadcast(dim_store(raw, countries)),
+        }
+    )
+    suppliers, stores = keyed["suppliers"], keyed["stores"]
     return {
         "dim_country": countries,
         "dim_brand": brands,
@@ -393,9 +404,14 @@ def date_dimension(rows: DataFrame) -> DataFrame:
 def federated_star(raw: DataFrame, raw_second: DataFrame) -> dict[str, DataFrame]:
     """Star over both systems: lookups, five dimensions, dim_date and the fact."""
     rows = federated_rows(raw, raw_second)
-    countries = bounded_broadcast(country_lookup(rows))
-    categories = bounded_broadcast(category_lookup(rows))
-    brands = bounded_broadcast(brand_lookup(rows))
+    looked = run_parallel(
+        {
+            "countries": lambda: bounded_broadcast(country_lookup(rows)),
+            "categories": lambda: bounded_broadcast(category_lookup(rows)),
+            "brands": lambda: bounded_broadcast(brand_lookup(rows)),
+        }
+    )
+    countries, categories, brands = looked["countries"], looked["categories"], looked["brands"]
 
     customers = first_per_key(
         rows.where(F.col("sale_customer_id").isNotNull()),

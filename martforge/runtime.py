@@ -48,3 +48,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/martforge-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_parallel(tasks: dict, workers: int = 8) -> dict:
+    """Run independent Spark actions from several driver threads at once.
+
+    Spark schedules jobs submitted from different threads concurrently, so
+    small independent jobs (lookup builds, table writes) share the cluster
+    instead of queueing one after another.  Results are keyed like `tasks`;
+    the first failure is raised after all tasks finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        return {name: f.result() for name, f in futures.items()}
