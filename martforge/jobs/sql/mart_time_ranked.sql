@@ -7,6 +7,6 @@ yr AS (SELECT y, SUM(sale_total_price) AS yrev FROM f WHERE y IS NOT NULL GROUP
 SELECT g.y AS sale_year, g.m AS sale_month,
        CASE WHEN g.y IS NOT NULL THEN printf('%04d-%02d', g.y, g.m) END AS year_month,
        CAST(round(g.rev, 2) AS DOUBLE) AS monthly_revenue, g.qty AS monthly_quantity, g.n AS monthly_orders,
-       CAST(round(CAST(g.rev AS DECIMAL(38,10)) / g.np, 2) AS DOUBLE) AS avg_order_size,
+       CASE WHEN g.np > 0 THEN CAST((2 * CAST(g.rev * 100 AS HUGEINT) + g.np) // (2 * g.np) AS DOUBLE) / 100 END AS avg_order_size,
        CAST(round(yr.yrev, 2) AS DOUBLE) AS yearly_revenue
 FROM g LEFT JOIN yr ON g.y = yr.y
