@@ -40,14 +40,18 @@ def federated_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def write_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], name: str, stages: list[list[str]] | None = None
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    name: str,
+    stages: list[list[str]] | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Write tables as a full refresh and count the written rows.
 
     `stages` orders the writes (for example lookups before the dimensions
     that refer to them); tables within a stage are written concurrently.
     """
-    out = work_dir(spark, name)
+    out = out or work_dir(spark, name)
     stages = stages or [list(tables)]
 
     def write(table: str):
@@ -471,8 +475,10 @@ def federated_star_batch(spark: SparkSession, base_dir: str) -> DataFrame:
         ["dim_product"],
         ["fact_sales"],
     ]
-    counts = write_tables(spark, tables, "federated", stages)
-    return counts.unionByName(write_tables(spark, topn_reports(s), "federated-reports"))
+    out = work_dir(spark, "federated")
+    counts = write_tables(spark, tables, "federated", stages, out=out)
+    stored = {t: spark.read.parquet(f"{out}/{t}") for t in tables}
+    return counts.unionByName(write_tables(spark, topn_reports(stored), "federated-reports"))
 
 
 # --------------------------------------------------------------------------

@@ -45,7 +45,11 @@ def mart_quality_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the star once, compute the six ranked marts, null-fill and write
     each as a full refresh; report each mart's written row count."""
-    built = marts.ranked_marts(batch_star(spark, base_dir))
+    star = batch_star(spark, base_dir)
+    out = work_dir(spark, "star")
+    write_tables(spark, star, "star", out=out)
+    stored = {t: spark.read.parquet(f"{out}/{t}") for t in star}
+    built = marts.ranked_marts(stored)
     counts = write_tables(spark, {name: null_fill(df) for name, df in built.items()}, "ranked-marts")
     return counts.select(F.col("table_name").alias("mart_name"), "row_count")
 
@@ -54,11 +58,8 @@ def _written_marts(spark: SparkSession, base_dir: str, name: str) -> dict[str, D
     """The six ranked marts, written once and read back for the sink shapes."""
     built = marts.ranked_marts(batch_star(spark, base_dir))
     out = work_dir(spark, name)
-    written = {}
-    for mart, df in built.items():
-        df.write.mode("overwrite").parquet(f"{out}/{mart}")
-        written[mart] = spark.read.parquet(f"{out}/{mart}")
-    return written
+    write_tables(spark, built, name, out=out)
+    return {mart: spark.read.parquet(f"{out}/{mart}") for mart in built}
 
 
 def sink_nullfilled_mart(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -74,6 +74,7 @@ def dense_row_number(
     order: Sequence[Column | str],
     out: str = "row_number",
     single_task_rows: int = SINGLE_TASK_ROWS,
+    cache_input: bool = False,
 ) -> DataFrame:
     """Number all rows 1..n by `order` without gaps, at any scale.
 
@@ -81,8 +82,10 @@ def dense_row_number(
     for other directions (see `desc_key`).  Rows tied on the whole order get
     consecutive numbers in any order.
 
-    Small inputs (at most `single_task_rows`, so their cached copy is
-    bounded) are numbered by one ordered window task.  Larger inputs are
+    The input is counted first.  `cache_input` keeps it in memory for the
+    numbering pass; worth it for an aggregate that is costly to recompute,
+    not for a plain scan.  Small inputs (at most `single_task_rows`) are
+    numbered by one ordered window task.  Larger inputs are
     range-partitioned on the order, sorted inside each partition and written
     to the checkpoint folder, so that partition contents stay fixed; each
     partition's row count then gives its offset (a table with one row per
@@ -91,7 +94,9 @@ def dense_row_number(
     """
     keys = [c.alias(f"__k{i}") for i, c in enumerate(_cols(order))]
     names = [f"__k{i}" for i in range(len(keys))]
-    keyed = df.select("*", *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = df.select("*", *keys)
+    if cache_input:
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     total = keyed.count()
     if total <= single_task_rows:
         window = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names])

@@ -83,7 +83,7 @@ def category_lookup(raw: DataFrame) -> DataFrame:
 
 def numbered_keys(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
     """Number the distinct key rows of `df` 1..n ascending, nulls first."""
-    return dense_row_number(df, keys, out=id_col).withColumn(
+    return dense_row_number(df, keys, out=id_col, cache_input=True).withColumn(
         id_col, F.col(id_col).cast("int")
     )
 
@@ -429,20 +429,22 @@ def federated_star(raw: DataFrame, raw_second: DataFrame) -> dict[str, DataFrame
     ).withColumnRenamed("sale_seller_id", "seller_id")
     sellers = _country_id(sellers, countries, "seller_country")
 
-    sup_keys = ["supplier_name", "supplier_city"]
-    suppliers = first_per_key(
-        rows.where(present("supplier_name")),
-        sup_keys,
-        FED_ORDER,
-        SUPPLIER_ATTRS + ["supplier_country"],
-    )
-    suppliers = numbered_keys(suppliers, sup_keys, "supplier_id")
-    suppliers = bounded_broadcast(_country_id(suppliers, countries, "supplier_country"))
-
-    store_keys = ["store_name", "store_city"]
-    stores = first_per_key(rows, store_keys, FED_ORDER, STORE_ATTRS + ["store_country"])
-    stores = numbered_keys(stores, store_keys, "store_id")
-    stores = bounded_broadcast(_country_id(stores, countries, "store_country"))
+    def build_suppliers() -> DataFrame:
+        keys = ["supplier_name", "supplier_city"]
+        picked = first_per_key(
+            rows.where(present("supplier_name")), keys, FED_ORDER, SUPPLIER_ATTRS + ["supplier_country"]
+        )
+        numbered = numbered_keys(picked, keys, "supplier_id")
+        return bounded_broadcast(_country_id(numbered, countries, "supplier_country"))
+
+    def build_stores() -> DataFrame:
+        keys = ["store_name", "store_city"]
+        picked = first_per_key(rows, keys, FED_ORDER, STORE_ATTRS + ["store_country"])
+        numbered = numbered_keys(picked, keys, "store_id")
+        return bounded_broadcast(_country_id(numbered, countries, "store_country"))
+
+    keyed = run_parallel({"suppliers": build_suppliers, "stores": build_stores})
+    suppliers, stores = keyed["suppliers"], keyed["stores"]
 
     products = first_per_key(
         rows.where(F.col("sale_product_id").isNotNull()),
