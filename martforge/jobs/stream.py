@@ -19,7 +19,10 @@ from martforge.sources.tables import read_raw, read_topic_log
 from martforge.streaming import star_stream, topic
 
 # Number of landed files, i.e. micro-batches, a topic log is replayed in.
-REPLAY_BATCHES = 4
+REPLAY_BATCHES = 2
+# The restart check replays in more batches so it can stop between and
+# inside them.
+RESUME_BATCHES = 4
 
 
 def stream_json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,7 +204,7 @@ def stream_resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stop the streaming star mid-way (twice, once inside a half-written
     batch), restart it from its checkpoint, and compare each finished table
     with an uninterrupted run over the same topic."""
-    landed = replay_topic(spark, base_dir)
+    landed = replay_topic(spark, base_dir, RESUME_BATCHES)
     source = topic.read_topic_files(spark, landed, files_per_batch=1)
 
     whole = work_dir(spark, "stream-whole")
