@@ -91,7 +91,8 @@ def parent_total_joinback(raw: DataFrame) -> DataFrame:
 def rank_by_measure(raw: DataFrame) -> DataFrame:
     """Every store ranked 1..n by revenue, highest first, null revenue last."""
     stores = raw.groupBy("store_name", "store_city").agg(F.sum("sale_total_price").alias("revenue"))
-    ranked = dense_row_number(stores, desc_key("revenue"), out="rank")
+    order = desc_key("revenue") + [F.col("store_name"), F.col("store_city")]
+    ranked = dense_row_number(stores, order, out="rank", cache_input=True)
     return ranked.select("store_name", "store_city", "revenue", F.col("rank").cast(IntegerType()))
 
 
@@ -155,7 +156,7 @@ def sales_by_city(star: Star) -> DataFrame:
 
 def fact_two_hop_supplier(star: Star) -> DataFrame:
     """Each sale's supplier reached through its product (left joins)."""
-    products = _shared(star, "dim_product", lambda s: s["dim_product"]).select("product_id", "supplier_id")
+    products = star["dim_product"].select("product_id", "supplier_id")
     suppliers = _shared(star, "supplier_full", supplier_full).select(
         "supplier_id", "supplier_name", "supplier_city", "country_name"
     )
