@@ -14,6 +14,14 @@ JOB_NAMES = {
 }
 
 
+# Numbering columns whose order among rows tied on the numbering key is open;
+# the dirty rows repeat keys with different values, so there only the
+# numbers as a set (1..n) and the other columns are compared.
+OPEN_NUMBERING = {
+    "fact_sales_snowflake": "sale_id",
+}
+
+
 def job(name):
     attr = JOB_NAMES.get(name, name)
     for module in (batch, reports, files, stream):
@@ -29,4 +37,13 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql_on_dirty_rows(spark, odd_dir, name):
-    assert_same_rows(job(name)(spark, odd_dir), odd_dir, ORACLE_SQL[name])
+    result = job(name)(spark, odd_dir)
+    numbering = OPEN_NUMBERING.get(name)
+    if numbering is None:
+        assert_same_rows(result, odd_dir, ORACLE_SQL[name])
+        return
+    result = result.cache()
+    assert_same_rows(result, odd_dir, ORACLE_SQL[name], ignore=(numbering,))
+    numbers = sorted(r[0] for r in result.select(numbering).collect())
+    assert numbers == list(range(1, len(numbers) + 1))
+    result.unpersist()
