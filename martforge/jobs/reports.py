@@ -30,6 +30,10 @@ def mart_time_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.mart_time_ranked(batch_star(spark, base_dir))
 
 
+def mart_time_gapless(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.mart_time_gapless(batch_star(spark, base_dir))
+
+
 def mart_store_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.mart_store_ranked(batch_star(spark, base_dir))
 

@@ -34,18 +34,17 @@ def name_lookup(
 
     Names compare exactly (case, spaces and accents matter); null and '' are
     skipped.  Numbering follows binary string order.  All columns are read in
-    one scan through an exploded array.  A lookup holds one row per distinct
-    name, so it is small by nature and numbered in one ordered task.
+    one scan through an exploded array.  The distinct names are kept in
+    memory while `dense_row_number` counts and numbers them, so a lookup that
+    turns out large is numbered across partitions instead of in one task.
     """
     names = (
         df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias(name_col))
         .where(present(name_col))
         .distinct()
     )
-    return names.select(
-        F.row_number().over(Window.orderBy(F.col(name_col))).cast("int").alias(id_col),
-        name_col,
-    )
+    numbered = dense_row_number(names, [name_col], out=id_col, cache_input=True)
+    return numbered.select(F.col(id_col).cast("int").alias(id_col), name_col)
 
 
 def first_per_key(

@@ -18,7 +18,7 @@ numbering and the size check of broadcast lookups run Spark jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -392,8 +392,9 @@ def date_dimension(rows: DataFrame) -> DataFrame:
     dates = rows.select(F.col("sale_date_parsed").alias("sale_date")).where(
         F.col("sale_date").isNotNull()
     ).distinct()
-    return dates.select(
-        F.row_number().over(Window.orderBy("sale_date")).cast("int").alias("date_id"),
+    numbered = dense_row_number(dates, ["sale_date"], out="date_id", cache_input=True)
+    return numbered.select(
+        F.col("date_id").cast("int").alias("date_id"),
         "sale_date",
         F.dayofmonth("sale_date").alias("sale_day"),
         F.month("sale_date").alias("sale_month"),

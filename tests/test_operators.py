@@ -17,6 +17,7 @@ from martforge.operators.keys import (
     name_lookup,
     upsert_latest,
 )
+from martforge.plans import marts
 from martforge.plans.sinks import value_text
 
 
@@ -125,3 +126,32 @@ def test_null_fill_leaves_dates(spark):
     df = spark.createDataFrame([(None, None, None, None)], "s string, n int, d decimal(10,2), t date")
     r = null_fill(df).collect()[0]
     assert (r.s, r.n, float(r.d), r.t) == ("", 0, 0.0, None)
+
+
+def test_gapless_months_fill_missing_months_with_zeros(spark):
+    d = datetime.date
+    money = decimal.Decimal
+    fact = spark.createDataFrame(
+        [
+            (d(2023, 11, 5), 2, money("10.005")),
+            (d(2023, 11, 30), 1, money("0.01")),
+            (d(2024, 2, 1), 3, money("7.50")),
+            (None, 9, money("99.00")),
+            (d(2024, 2, 29), 1, None),
+        ],
+        "sale_date date, sale_quantity int, sale_total_price decimal(12,3)",
+    )
+    rows = sorted(marts.mart_time_gapless({"fact_sales": fact}).collect())
+    assert [tuple(r) for r in rows] == [
+        (2023, 11, "2023-11", 10.02, 3, 2),
+        (2023, 12, "2023-12", 0.0, 0, 0),
+        (2024, 1, "2024-01", 0.0, 0, 0),
+        (2024, 2, "2024-02", 7.5, 4, 2),
+    ]
+
+
+def test_gapless_months_empty_without_dated_sales(spark):
+    fact = spark.createDataFrame(
+        [(None, 1, decimal.Decimal("1.00"))], "sale_date date, sale_quantity int, sale_total_price decimal(12,2)"
+    )
+    assert marts.mart_time_gapless({"fact_sales": fact}).count() == 0
