@@ -75,6 +75,40 @@ def load_csv_files(
     return good, quarantine
 
 
+# Splits a record at the commas that lie outside double quotes (an even
+# number of quotes follows them); doubled quotes inside a field keep the count
+# even, so they do not disturb the split.
+FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def field_count(record: F.Column) -> F.Column:
+    """Number of fields of one CSV record's text."""
+    return F.size(F.split(F.regexp_replace(record, "[\r\n]+$", ""), FIELD_SEPARATOR, -1))
+
+
+def quarantine_report(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per source file: records loaded, records set aside, and the smallest
+    and largest field count among the set-aside ones (null when none).
+
+    Both sides are reduced to one row per file before the join, so the join
+    is as small as the number of files.
+    """
+    loaded = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded_records"))
+    fields = field_count(F.col("record"))
+    held = quarantine.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("quarantined_records"),
+        F.min(fields).alias("min_fields"),
+        F.max(fields).alias("max_fields"),
+    )
+    return loaded.join(held, "source_file", "full_outer").select(
+        "source_file",
+        F.coalesce("loaded_records", F.lit(0).cast("long")).alias("loaded_records"),
+        F.coalesce("quarantined_records", F.lit(0).cast("long")).alias("quarantined_records"),
+        "min_fields",
+        "max_fields",
+    )
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV files with a header; text round-trips unchanged."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -44,6 +44,34 @@ def test_csv_load_quarantines_short_records_and_keeps_quoted_breaks(spark):
     assert quarantine.count() == 1
 
 
+def test_quarantine_report_counts_per_file_and_field_counts(spark):
+    # Made-up export lines: good records (one with a quoted comma and a quoted
+    # line break), a record cut to three fields, one with a field too many,
+    # and a file holding only a broken record.
+    header = ",".join(SOURCE_COLUMNS)
+    good = _record({"id": "1", "product_description": 'a, "b"\nc'})
+    plain = _record({"id": "2"})
+    files = {
+        "export_a.csv": [header, *good.split("\n"), plain, "3,Ann,Lee", plain + ",extra"],
+        "export_b.csv": [header, plain],
+        "export_c.csv": [header, "4,Bo"],
+    }
+    lines = spark.createDataFrame(
+        [(name, i + 1, text) for name, physical in files.items() for i, text in enumerate(physical)],
+        "file_name string, line_no int, line string",
+    )
+    target = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "files")
+    csv_files.write_lines_as_files(lines, target)
+    rows, quarantine = csv_files.load_csv_files(spark, target, file_column="file_name")
+    report = sorted(tuple(r) for r in csv_files.quarantine_report(rows, quarantine).collect())
+    n = len(SOURCE_COLUMNS)
+    assert report == [
+        ("export_a.csv", 2, 2, 3, n + 1),
+        ("export_b.csv", 1, 0, None, None),
+        ("export_c.csv", 0, 1, 2, 2),
+    ]
+
+
 def _message(gid, cid, country, ts, offset, partition=0):
     value = None if gid is None else ('{"global_sale_id": "%s", "sale_customer_id": "%s", "customer_country": "%s", '
                                       '"sale_total_price": "10.00", "sale_quantity": "1"}' % (gid, cid, country))
