@@ -234,3 +234,35 @@ def stream_resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
         for name in star_stream.TABLE_NAMES
     ]
     return reduce(lambda x, y: x.unionByName(y), rows)
+
+
+def stream_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the streaming star, fold each table's changelog into a snapshot,
+    and reconcile the fold per table: changelog rows, snapshot rows, and rows
+    on which the snapshot and the latest-per-key read of the changelog differ
+    (0 when the fold is right).  Reads can then start from the snapshot
+    instead of replaying every batch folder."""
+    out = run_streaming_star(spark, base_dir)
+    measures = []
+    for name in star_stream.TABLE_NAMES:
+        columns = star_stream.TABLE_BY_NAME[name].columns
+        snapshot = star_stream.compact(spark, out, name, f"{out}/_snapshots/{name}").select(*columns)
+        current = star_stream.current_table(spark, out, name)
+        mismatched = snapshot.exceptAll(current).unionByName(current.exceptAll(snapshot))
+        for measure, df in (
+            ("changelog_rows", spark.read.parquet(f"{out}/{name}")),
+            ("snapshot_rows", snapshot),
+            ("mismatched_rows", mismatched),
+        ):
+            measures.append(
+                df.agg(F.count(F.lit(1)).alias("n")).select(
+                    F.lit(name).alias("table_name"), F.lit(measure).alias("measure"), "n"
+                )
+            )
+    stacked = reduce(lambda a, b: a.unionByName(b), measures)
+    return stacked.groupBy("table_name").agg(
+        *[
+            F.sum(F.when(F.col("measure") == m, F.col("n"))).cast("long").alias(m)
+            for m in ("changelog_rows", "snapshot_rows", "mismatched_rows")
+        ]
+    )

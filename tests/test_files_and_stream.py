@@ -105,6 +105,27 @@ def test_stream_star_is_idempotent_and_last_arrival_wins(spark):
     assert [(r.kafka_offset, r.reason) for r in rejects] == [(3, "undecodable"), (4, "bad_key")]
 
 
+def test_compacted_snapshot_reads_like_the_changelog(spark):
+    # Made-up topic messages: one customer updated twice across two batches.
+    import datetime
+
+    t = datetime.datetime(2024, 1, 1)
+    first = spark.createDataFrame([_message(1, 7, "France", t, 0), _message(2, 8, "Chile", t, 1)], topic.TOPIC_SCHEMA)
+    later = spark.createDataFrame(
+        [_message(3, 7, "Peru", t + datetime.timedelta(seconds=1), 2)], topic.TOPIC_SCHEMA
+    )
+    out = tempfile.mkdtemp(prefix="stream-test-")
+    star_stream.upsert_batch(first, 0, out)
+    star_stream.upsert_batch(later, 1, out)
+    for name in star_stream.TABLE_NAMES:
+        columns = list(star_stream.TABLE_BY_NAME[name].columns)
+        snapshot = star_stream.compact(spark, out, name, os.path.join(out, "_snapshots", name)).select(*columns)
+        current = star_stream.current_table(spark, out, name)
+        assert sorted(snapshot.collect()) == sorted(current.collect()), name
+    customers = star_stream.compact(spark, out, "dim_customer", os.path.join(out, "_snap_again"))
+    assert sorted((r.customer_id, r.country) for r in customers.collect()) == [(7, "Peru"), (8, "Chile")]
+
+
 def test_rows_to_messages_round_trip(spark, sf0001):
     from martforge.sources.tables import read_raw
 
