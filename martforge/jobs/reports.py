@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from martforge.functions.clean import decimals_as_double, null_fill
 from martforge.jobs.batch import batch_star, federated_star, write_tables
 from martforge.plans import marts, sinks, topn
+from martforge.plans import star as starplan
 from martforge.plans.audit import table_counts
 from martforge.runtime import work_dir
 from martforge.schemas import MART_SINKS
+from martforge.sources.tables import read_raw
 
 # --------------------------------------------------------------------------
 # Ranked marts (batch star)
@@ -26,12 +28,17 @@ def mart_customer_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.mart_customer_ranked(batch_star(spark, base_dir))
 
 
+def _time_fact(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The batch star's fact rows as far as monthly reports need them."""
+    return {"fact_sales": starplan.fact_measures(read_raw(spark, base_dir))}
+
+
 def mart_time_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.mart_time_ranked(batch_star(spark, base_dir))
+    return marts.mart_time_ranked(_time_fact(spark, base_dir))
 
 
 def mart_time_gapless(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.mart_time_gapless(batch_star(spark, base_dir))
+    return marts.mart_time_gapless(_time_fact(spark, base_dir))
 
 
 def mart_store_ranked(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -179,6 +179,17 @@ def dim_product(
     )
 
 
+def _fact_columns(with_store: bool) -> list:
+    ids = [
+        F.col("id").alias("sale_id"),
+        F.col("sale_customer_id").alias("customer_id"),
+        F.col("sale_seller_id").alias("seller_id"),
+        F.col("sale_product_id").alias("product_id"),
+    ]
+    store = [F.col("store_id")] if with_store else []
+    return ids + store + [parse_mdy("sale_date").alias("sale_date"), "sale_quantity", "sale_total_price"]
+
+
 def fact_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
     """One fact row per raw row; the store matches on name and null-safe city."""
     keyed = resolve_id(
@@ -189,16 +200,14 @@ def fact_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
         "store_id",
         null_safe=["store_city"],
     )
-    return keyed.select(
-        F.col("id").alias("sale_id"),
-        F.col("sale_customer_id").alias("customer_id"),
-        F.col("sale_seller_id").alias("seller_id"),
-        F.col("sale_product_id").alias("product_id"),
-        "store_id",
-        parse_mdy("sale_date").alias("sale_date"),
-        "sale_quantity",
-        "sale_total_price",
-    )
+    return keyed.select(*_fact_columns(with_store=True))
+
+
+def fact_measures(raw: DataFrame) -> DataFrame:
+    """The fact rows without the store key: the same one row per raw row,
+    needing no dimension, so reports over dates and measures alone read the
+    raw table once instead of building the lookups and dimensions first."""
+    return raw.select(*_fact_columns(with_store=False))
 
 
 def batch_star(raw: DataFrame) -> dict[str, DataFrame]:
