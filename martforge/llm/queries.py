@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.llm.near_duplicates import near_duplicates
+from martforge.llm.repeated_passages import cut_repeated_passages
+from martforge.llm.repeated_windows import remove_repeated_windows
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +17,14 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-equal texts and whether it stays."""
     return near_duplicates(_documents(spark, folder))
+
+
+def drop_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document loses to earlier ones, and a digest of what stays."""
+    kept = remove_repeated_windows(_documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that each document repeats from an earlier one."""
+    return cut_repeated_passages(_documents(spark, folder)).select("doc_id", "n_words", "n_removed", "removed")
