@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.mixing import mixed_words
 from martforge.llm.near_duplicates import near_duplicates
 from martforge.llm.repeated_passages import cut_repeated_passages
 from martforge.llm.repeated_windows import remove_repeated_windows
+from martforge.llm.sharding import shard_documents
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +30,14 @@ def drop_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that each document repeats from an earlier one."""
     return cut_repeated_passages(_documents(spark, folder)).select("doc_id", "n_words", "n_removed", "removed")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document gives to a mix of all sources by weight."""
+    return mixed_words(_documents(spark, folder))
+
+
+def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard of 16 and a place in it for each document, equal texts together."""
+    sharded = shard_documents(_documents(spark, folder))
+    return sharded.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
