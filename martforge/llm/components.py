@@ -19,17 +19,20 @@ def components(edges: DataFrame) -> DataFrame:
     edges with a null end are ignored.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, before = stored(edges.distinct(), "edges"), None
-    while True:
+    edges = stored(edges.distinct(), "edges")
+    while not _stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).distinct()
         edges = stored(edges, "edges")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.count_distinct("a")).first()
-        if now == before or now[0] == 0:
-            break
-        before = now
     tops = edges.select("b", "b").distinct()
     return edges.union(tops).toDF("id", "component")
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether each vertex has one smaller neighbour at most, which has none itself."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("n")).union(edges.select("b", F.lit(0)).distinct())
+    # A vertex of a star occurs once: at the outer end of one edge or in the middle.
+    return ends.groupBy("id").count().where("count > 1").isEmpty()

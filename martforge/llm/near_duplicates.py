@@ -41,7 +41,7 @@ class Rule:
     bands: int = 25
     band_rows: int = 5
     minima: int = 128
-    slack: float = 0.19
+    slack: float = 0.21
     block: int = 512
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.inner_products import top_inner_products
+from martforge.llm.line_labels import judge, train
 from martforge.llm.mixing import mixed_words
 from martforge.llm.near_duplicates import near_duplicates
+from martforge.llm.packing import pack
 from martforge.llm.repeated_passages import cut_repeated_passages
 from martforge.llm.repeated_windows import remove_repeated_windows
 from martforge.llm.sharding import shard_documents
@@ -41,3 +44,26 @@ def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """A shard of 16 and a place in it for each document, equal texts together."""
     sharded = shard_documents(_documents(spark, folder))
     return sharded.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Token sequences of the whole corpus, one row a piece with a checksum of its ids."""
+    pieces = pack(_documents(spark, folder))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of each document and whether it stays."""
+    docs = _documents(spark, folder)
+    field = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    judged = judge(docs.select("doc_id", "text"), field)
+    return judged.drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner products for every twentieth one, in steps of 1/64."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    # Non-finite components stay as they are, to be left out by the search.
+    whole = lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * 64).cast("double")).otherwise(x.cast("double"))
+    vectors = rows.select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
+    return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"))

@@ -99,13 +99,18 @@ def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum(), dtype=np.int64) + np.repeat(start - before, count)
 
 
-def split(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of an Arrow string array; null counts as empty, `lower` turns A-Z into a-z."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an Arrow string array in a row, and where each text begins; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[at[0] : at[-1]] if buffer else np.zeros(0, np.uint8)
-    at = at - at[0]
+    return data, at - at[0]
+
+
+def split(texts: pa.Array, lower: bool = False) -> Words:
+    """Words of an Arrow string array; null counts as empty, `lower` turns A-Z into a-z."""
+    data, at = text_bytes(texts)
     data = _LOWER[data] if lower else data
     inside = ~_BLANK[data]
     joined = np.zeros(len(data) + 1, bool)  # joined[i]: bytes i - 1 and i belong to one word
