@@ -94,6 +94,6 @@ def repeated(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], c
     counts = docs.mapInArrow(count, "part int, gaps binary")
     merged = counts.groupBy("part").applyInArrow(merge, "part int, bits binary")
     bits = np.zeros((ROWS * (cells >> RANGE_BITS), (1 << RANGE_BITS) // 8), np.uint8)
-    for part, found in merged.toLocalIterator():
+    for part, found in merged.collect():
         bits[part] = np.frombuffer(found, np.uint8)
     return Repeated(bits.reshape(ROWS, -1), cells)
