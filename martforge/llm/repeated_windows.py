@@ -62,7 +62,7 @@ def remove_repeated_windows(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
     A task settles by itself which windows repeat among its own documents and
     asks for the first of them only, so a window that very many documents share
-    costs one entry for each two megabytes of text.
+    costs one entry for each megabyte of text.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     total, n = shares(docs, rule.share_bytes)

@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 from martforge.llm.words import _OF_BYTE, BYTE_FACTOR, Sums, ranges, text_bytes
 
 #: Encoded pieces that a process remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Pieces encoded in one call; an encoding takes far more memory than its ids.
+AT_ONCE = 4096
 _BLANKS = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 #: First bytes of characters among which are Unicode's other blanks.
 _MAYBE_BLANK = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -53,8 +55,9 @@ class Encoder:
         keys = keys.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.known]
         plain = data.tobytes()
-        coded = self.tokenizer.encode_batch_fast([plain[start[first[k]] : end[first[k]]].decode() for k in new], add_special_tokens=False)
-        self.known.update((keys[k], np.array(x.ids, np.uint32).tobytes()) for k, x in zip(new, coded, strict=True))
+        for some in (new[k : k + AT_ONCE] for k in range(0, len(new), AT_ONCE)):
+            coded = self.tokenizer.encode_batch_fast([plain[start[first[k]] : end[first[k]]].decode() for k in some], add_special_tokens=False)
+            self.known.update((keys[k], np.array(x.ids, np.uint32).tobytes()) for k, x in zip(some, coded, strict=True))
         each = [self.known[key] for key in keys]
         sizes = np.array([len(x) // 4 for x in each], np.int64)
         ids = np.frombuffer(b"".join(each), np.uint32)
