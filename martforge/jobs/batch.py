@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from martforge.functions.clean import parse_mdy, present
-from martforge.operators.joins import bounded_broadcast, resolve_id
+from martforge.operators.joins import resolve_id
 from martforge.operators.keys import (
     dense_row_number,
     first_per_key,
@@ -22,7 +22,7 @@ from martforge.operators.keys import (
     upsert_latest,
 )
 from martforge.plans import analytics, audit, marts, star as starplan
-from martforge.runtime import run_parallel, work_dir
+from martforge.runtime import run_parallel, stored, work_dir
 from martforge.schemas import COUNTRY_ROLES, RAW_ORDER
 from martforge.sources.tables import read_raw, read_raw_second
 
@@ -103,7 +103,7 @@ def build_dim_material(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _countries(raw: DataFrame) -> DataFrame:
-    return bounded_broadcast(starplan.country_lookup(raw))
+    return stored(starplan.country_lookup(raw), "lookup")
 
 
 def build_dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,13 +154,13 @@ def dim_country_federated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_sales_star(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_raw(spark, base_dir)
-    stores = bounded_broadcast(starplan.dim_store(raw, _countries(raw)))
+    stores = stored(starplan.dim_store(raw, _countries(raw)), "lookup")
     return starplan.fact_sales(raw, stores)
 
 
 def fact_sales_snowflake(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_raw(spark, base_dir)
-    stores = bounded_broadcast(starplan.snowflake_store_names(raw))
+    stores = stored(starplan.snowflake_store_names(raw), "lookup")
     return starplan.snowflake_fact(raw, stores)
 
 
@@ -236,9 +236,9 @@ def lookup_join_country(spark: SparkSession, base_dir: str) -> DataFrame:
     out = raw
     for role in COUNTRY_ROLES:
         out = resolve_id(out, countries, [(role, "country_name")], "country_id", f"{role}_id")
-    out = resolve_id(out, bounded_broadcast(starplan.brand_lookup(raw)), [("product_brand", "brand_name")], "brand_id", "brand_id")
+    out = resolve_id(out, stored(starplan.brand_lookup(raw), "lookup"), [("product_brand", "brand_name")], "brand_id", "brand_id")
     out = resolve_id(
-        out, bounded_broadcast(starplan.category_lookup(raw)), [("product_category", "category_name")], "category_id", "category_id"
+        out, stored(starplan.category_lookup(raw), "lookup"), [("product_category", "category_name")], "category_id", "category_id"
     )
     return out.select("source_file", "id", *[f"{r}_id" for r in COUNTRY_ROLES], "brand_id", "category_id")
 
@@ -254,7 +254,7 @@ def role_playing_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_join_nullsafe(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_raw(spark, base_dir)
-    stores = bounded_broadcast(starplan.dim_store(raw, _countries(raw)))
+    stores = stored(starplan.dim_store(raw, _countries(raw)), "lookup")
     return resolve_id(
         raw,
         stores,
@@ -267,7 +267,7 @@ def lookup_join_nullsafe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_join_composite(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_raw(spark, base_dir)
-    suppliers = bounded_broadcast(starplan.dim_supplier(raw, _countries(raw)))
+    suppliers = stored(starplan.dim_supplier(raw, _countries(raw)), "lookup")
     return resolve_id(
         raw,
         suppliers,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.clean import decimals_as_double, null_fill
-from martforge.jobs.batch import batch_star, federated_star, write_tables
+from martforge.jobs.batch import STAR_TABLES, batch_star, federated_star, write_tables
 from martforge.plans import marts, sinks, topn
 from martforge.plans import star as starplan
 from martforge.plans.audit import table_counts
@@ -56,7 +56,8 @@ def mart_quality_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the star once, compute the six ranked marts, null-fill and write
     each as a full refresh; report each mart's written row count."""
-    star = batch_star(spark, base_dir)
+    built = batch_star(spark, base_dir)
+    star = {t: built[t] for t in STAR_TABLES}
     out = work_dir(spark, "star")
     write_tables(spark, star, "star", out=out)
     stored = {t: spark.read.parquet(f"{out}/{t}") for t in star}

@@ -1,31 +1,16 @@
 """Surrogate-key resolution joins.
 
-A lookup side is broadcast only after its row count is checked against a
-bound; beyond the bound the join stays a shuffle join and AQE handles skew.
+Lookups are stored tables, so Spark knows their size in bytes: it broadcasts
+a small one and shuffles a large one, where AQE splits hot keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` marked for broadcast when it holds at most `max_rows` rows.
-
-    The side is persisted first so the count and the join read it once.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
-
 
 def resolve_id(
     df: DataFrame,

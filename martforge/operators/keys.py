@@ -8,19 +8,16 @@ before the shuffle: a hot key costs one row per map task, not one huge group.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.clean import present
-from martforge.runtime import ensure_checkpoint_dir
+from martforge.runtime import stored
 
-# Above this many rows, dense numbering range-partitions the data instead of
-# numbering it in a single ordered task.
-SINGLE_TASK_ROWS = 4_000_000
+# Order keys sampled for each border between key ranges.
+SAMPLED = 20
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -34,16 +31,15 @@ def name_lookup(
 
     Names compare exactly (case, spaces and accents matter); null and '' are
     skipped.  Numbering follows binary string order.  All columns are read in
-    one scan through an exploded array.  The distinct names are kept in
-    memory while `dense_row_number` counts and numbers them, so a lookup that
-    turns out large is numbered across partitions instead of in one task.
+    one scan through an exploded array; the distinct names are stored before
+    they are numbered.
     """
     names = (
         df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias(name_col))
         .where(present(name_col))
         .distinct()
     )
-    numbered = dense_row_number(names, [name_col], out=id_col, cache_input=True)
+    numbered = dense_row_number(stored(names, "names"), [name_col], out=id_col)
     return numbered.select(F.col(id_col).cast("int").alias(id_col), name_col)
 
 
@@ -72,8 +68,7 @@ def dense_row_number(
     df: DataFrame,
     order: Sequence[Column | str],
     out: str = "row_number",
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    cache_input: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Number all rows 1..n by `order` without gaps, at any scale.
 
@@ -81,55 +76,46 @@ def dense_row_number(
     for other directions (see `desc_key`).  Rows tied on the whole order get
     consecutive numbers in any order.
 
-    The input is counted first.  `cache_input` keeps it in memory for the
-    numbering pass; worth it for an aggregate that is costly to recompute,
-    not for a plain scan.  Small inputs (at most `single_task_rows`) are
-    numbered by one ordered window task.  Larger inputs are
-    range-partitioned on the order, sorted inside each partition and written
-    to the checkpoint folder, so that partition contents stay fixed; each
-    partition's row count then gives its offset (a table with one row per
-    partition, broadcast), and a row's number is its offset plus its place in
-    the partition.
+    A sample of the order keys gives the borders of `buckets` key ranges (as
+    many as the session has shuffle partitions).  The borders are constants of
+    the plan, so a row's bucket never changes.  Rows are numbered inside their
+    bucket, and the counts of the buckets before it (one row a bucket) are
+    added.  The input is read three times, twice for its order keys only, so
+    store it first when it is costly to compute.
     """
-    keys = [c.alias(f"__k{i}") for i, c in enumerate(_cols(order))]
-    names = [f"__k{i}" for i in range(len(keys))]
-    keyed = df.select("*", *keys)
-    if cache_input:
-        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    total = keyed.count()
-    if total <= single_task_rows:
-        window = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names])
-        return keyed.withColumn(out, F.row_number().over(window).cast("long")).drop(
-            *names
-        )
-    ensure_checkpoint_dir(df.sparkSession)
-    parts = max(1, math.ceil(total / single_task_rows))
-    ordered = [F.col(n).asc_nulls_first() for n in names]
-    ranged = (
-        keyed.repartitionByRange(parts, *ordered)
-        .sortWithinPartitions(*ordered)
-        .checkpoint(eager=True)
-    )
-    keyed.unpersist()
-    located = ranged.select(
-        "*",
-        F.spark_partition_id().alias("__part"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(
-            "__pos"
-        ),
-    )
-    counts = located.groupBy("__part").count()
-    offsets = counts.select(
-        "__part",
-        (F.sum("count").over(Window.orderBy("__part")) - F.col("count")).alias("__offset"),
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("__key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_cols(order))]))
+    located = keyed.withColumn("__bucket", _bucket(keyed, buckets))
+    counts = located.groupBy("__bucket").count()
+    starts = counts.select(
+        "__bucket", (F.sum("count").over(Window.orderBy("__bucket")) - F.col("count")).alias("__before")
     )
+    place = F.row_number().over(Window.partitionBy("__bucket").orderBy("__key"))
     return (
-        located.join(F.broadcast(offsets), "__part")
-        .withColumn(out, (F.col("__offset") + F.col("__pos") + 1).cast("long"))
-        .drop("__part", "__pos", "__offset", *names)
+        located.withColumn("__place", place)
+        .join(F.broadcast(starts), "__bucket")
+        .withColumn(out, (F.col("__before") + F.col("__place")).cast("long"))
+        .drop("__key", "__bucket", "__place", "__before")
     )
 
 
+def _bucket(keyed: DataFrame, buckets: int) -> Column:
+    """How many borders lie at or below `__key`: first among every 32nd, then among those after it."""
+    kinds = [f.dataType for f in keyed.schema["__key"].dataType.fields]
+    sample = keyed.select("__key").orderBy(F.rand(7)).limit(SAMPLED * buckets).orderBy("__key").collect()
+    picked = [sample[len(sample) * k // buckets][0] for k in range(1, buckets)] if sample else []
+    borders = [
+        F.struct(*[F.lit(v).cast(kind).alias(f"k{i}") for i, (v, kind) in enumerate(zip(row, kinds, strict=True))])
+        for row in dict.fromkeys(picked)
+    ]
+    if not borders:
+        return F.lit(0)
+    upto = lambda some: F.size(F.filter(some, lambda border: border <= F.col("__key")))
+    group = F.greatest(upto(F.array(*borders[::32])), F.lit(1))
+    groups = F.array(*[F.array(*borders[k : k + 32]) for k in range(0, len(borders), 32)])
+    return (group - 1) * 32 + upto(F.element_at(groups, group))
+
+
 def desc_key(c: Column | str, nulls_last: bool = True) -> list[Column]:
     """Order keys for a descending numeric measure, for `dense_row_number`."""
     c = F.col(c) if isinstance(c, str) else c

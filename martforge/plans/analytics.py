@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType
 from martforge.functions.clean import parse_mdy
 from martforge.operators.keys import asc_key, dense_row_number, desc_key
 from martforge.plans.marts import Star, _shared, customer_full, fact_with_products, store_full, supplier_full
+from martforge.runtime import stored
 
 
 def monthly_trend(raw: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def rank_by_measure(raw: DataFrame) -> DataFrame:
     """Every store ranked 1..n by revenue, highest first, null revenue last."""
     stores = raw.groupBy("store_name", "store_city").agg(F.sum("sale_total_price").alias("revenue"))
     order = desc_key("revenue") + [F.col("store_name"), F.col("store_city")]
-    ranked = dense_row_number(stores, order, out="rank", cache_input=True)
+    ranked = dense_row_number(stored(stores, "stores"), order, out="rank")
     return ranked.select("store_name", "store_city", "revenue", F.col("rank").cast(IntegerType()))
 
 
@@ -114,6 +115,7 @@ def topk_measure(raw: DataFrame, n: int = 10) -> DataFrame:
 
 def rank_asc_desc(products: DataFrame) -> DataFrame:
     """Products ranked by rating descending (nulls last) and ascending (nulls first)."""
+    products = products.select("product_id", "product_rating")
     ranked = dense_row_number(products, desc_key("product_rating") + [F.col("product_id")], out="rank_desc")
     ranked = dense_row_number(ranked, asc_key("product_rating") + [F.col("product_id")], out="rank_asc")
     return ranked.select(

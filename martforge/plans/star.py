@@ -13,19 +13,21 @@ Three builds share the same operators and differ only in their key rules:
 
 "First row" always means the first in raw order: (source_file, id) for the
 main source.  Every function returns lazily planned DataFrames; only the key
-numbering and the size check of broadcast lookups run Spark jobs.
+numbering and the storing of lookups run Spark jobs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from martforge.functions.clean import parse_mdy, present
-from martforge.operators.joins import bounded_broadcast, resolve_id
+from martforge.operators.joins import resolve_id
 from martforge.operators.keys import dense_row_number, first_per_key, name_lookup
-from martforge.runtime import run_parallel
+from martforge.runtime import run_parallel, stored
 from martforge.schemas import (
     COUNTRY_ROLES,
     MAIN_SYSTEM,
@@ -83,7 +85,7 @@ def category_lookup(raw: DataFrame) -> DataFrame:
 
 def numbered_keys(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
     """Number the distinct key rows of `df` 1..n ascending, nulls first."""
-    return dense_row_number(df, keys, out=id_col, cache_input=True).withColumn(
+    return dense_row_number(stored(df, "keys"), keys, out=id_col).withColumn(
         id_col, F.col(id_col).cast("int")
     )
 
@@ -210,34 +212,35 @@ def fact_measures(raw: DataFrame) -> DataFrame:
     return raw.select(*_fact_columns(with_store=False))
 
 
-def batch_star(raw: DataFrame) -> dict[str, DataFrame]:
+class Tables(dict):
+    """Tables of a star by name, each built when it is first asked for."""
+
+    def __init__(self, builders: dict[str, Callable[[Tables], DataFrame]]):
+        super().__init__()
+        self.builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self.builders[name](self)
+        return self[name]
+
+
+def batch_star(raw: DataFrame) -> Tables:
     """The star of the main source: three lookups, five dimensions, one fact."""
-    looked = run_parallel(
-        {
-            "countries": lambda: bounded_broadcast(country_lookup(raw)),
-            "brands": lambda: bounded_broadcast(brand_lookup(raw)),
-            "categories": lambda: bounded_broadcast(category_lookup(raw)),
-        }
-    )
-    countries, brands, categories = looked["countries"], looked["brands"], looked["categories"]
-    keyed = run_parallel(
+    return Tables(
         {
-            "suppliers": lambda: bounded_broadcast(dim_supplier(raw, countries)),
-            "stores": lambda: bounded_broadcast(dim_store(raw, countries)),
+            "dim_country": lambda s: stored(country_lookup(raw), "countries"),
+            "dim_brand": lambda s: stored(brand_lookup(raw), "brands"),
+            "dim_category": lambda s: stored(category_lookup(raw), "categories"),
+            "dim_customer": lambda s: dim_customer(raw, s["dim_country"]),
+            "dim_seller": lambda s: dim_seller(raw, s["dim_country"]),
+            "dim_product": lambda s: stored(
+                dim_product(raw, s["dim_category"], s["dim_brand"], s["dim_supplier"]), "products"
+            ),
+            "dim_store": lambda s: stored(dim_store(raw, s["dim_country"]), "stores"),
+            "dim_supplier": lambda s: stored(dim_supplier(raw, s["dim_country"]), "suppliers"),
+            "fact_sales": lambda s: fact_sales(raw, s["dim_store"]),
         }
     )
-    suppliers, stores = keyed["suppliers"], keyed["stores"]
-    return {
-        "dim_country": countries,
-        "dim_brand": brands,
-        "dim_category": categories,
-        "dim_customer": dim_customer(raw, countries),
-        "dim_seller": dim_seller(raw, countries),
-        "dim_product": bounded_broadcast(dim_product(raw, categories, brands, suppliers)),
-        "dim_store": stores,
-        "dim_supplier": suppliers,
-        "fact_sales": fact_sales(raw, stores),
-    }
 
 
 # --------------------------------------------------------------------------
@@ -276,7 +279,7 @@ def snowflake_store_names(raw: DataFrame) -> DataFrame:
 def snowflake_star(raw: DataFrame) -> dict[str, DataFrame]:
     """Seven lookups, five dimensions keyed by non-null ids and names, and a
     fact numbered 1..n in raw order."""
-    lookups = {k: bounded_broadcast(v) for k, v in snowflake_lookups(raw).items()}
+    lookups = {k: stored(v, "lookup") for k, v in snowflake_lookups(raw).items()}
     countries = lookups["dim_country"]
     customers = first_per_key(
         raw.where(F.col("sale_customer_id").isNotNull()),
@@ -299,9 +302,9 @@ def snowflake_star(raw: DataFrame) -> dict[str, DataFrame]:
         SUPPLIER_ATTRS + ["supplier_city", "supplier_country"],
     )
     suppliers = numbered_keys(suppliers, ["supplier_name"], "supplier_id")
-    suppliers = bounded_broadcast(_country_id(suppliers, countries, "supplier_country"))
+    suppliers = stored(_country_id(suppliers, countries, "supplier_country"), "lookup")
     stores = snowflake_store_names(raw)
-    stores = bounded_broadcast(_country_id(stores, countries, "store_country"))
+    stores = stored(_country_id(stores, countries, "store_country"), "lookup")
     products = first_per_key(
         raw.where(F.col("sale_product_id").isNotNull()),
         ["sale_product_id"],
@@ -401,7 +404,7 @@ def date_dimension(rows: DataFrame) -> DataFrame:
     dates = rows.select(F.col("sale_date_parsed").alias("sale_date")).where(
         F.col("sale_date").isNotNull()
     ).distinct()
-    numbered = dense_row_number(dates, ["sale_date"], out="date_id", cache_input=True)
+    numbered = dense_row_number(stored(dates, "dates"), ["sale_date"], out="date_id")
     return numbered.select(
         F.col("date_id").cast("int").alias("date_id"),
         "sale_date",
@@ -416,9 +419,9 @@ def federated_star(raw: DataFrame, raw_second: DataFrame) -> dict[str, DataFrame
     rows = federated_rows(raw, raw_second)
     looked = run_parallel(
         {
-            "countries": lambda: bounded_broadcast(country_lookup(rows)),
-            "categories": lambda: bounded_broadcast(category_lookup(rows)),
-            "brands": lambda: bounded_broadcast(brand_lookup(rows)),
+            "countries": lambda: stored(country_lookup(rows), "lookup"),
+            "categories": lambda: stored(category_lookup(rows), "lookup"),
+            "brands": lambda: stored(brand_lookup(rows), "lookup"),
         }
     )
     countries, categories, brands = looked["countries"], looked["categories"], looked["brands"]
@@ -445,13 +448,13 @@ def federated_star(raw: DataFrame, raw_second: DataFrame) -> dict[str, DataFrame
             rows.where(present("supplier_name")), keys, FED_ORDER, SUPPLIER_ATTRS + ["supplier_country"]
         )
         numbered = numbered_keys(picked, keys, "supplier_id")
-        return bounded_broadcast(_country_id(numbered, countries, "supplier_country"))
+        return stored(_country_id(numbered, countries, "supplier_country"), "lookup")
 
     def build_stores() -> DataFrame:
         keys = ["store_name", "store_city"]
         picked = first_per_key(rows, keys, FED_ORDER, STORE_ATTRS + ["store_country"])
         numbered = numbered_keys(picked, keys, "store_id")
-        return bounded_broadcast(_country_id(numbered, countries, "store_country"))
+        return stored(_country_id(numbered, countries, "store_country"), "lookup")
 
     keyed = run_parallel({"suppliers": build_suppliers, "stores": build_stores})
     suppliers, stores = keyed["suppliers"], keyed["stores"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from martforge.operators.joins import bounded_broadcast
+from martforge.runtime import stored
 
 Star = dict[str, DataFrame]
 
@@ -30,10 +30,11 @@ def _names(star: Star, lookup: str, id_col: str, name_col: str, alias: str) -> D
 
 
 def mart_product_topn(star: Star, n: int = 10) -> DataFrame:
-    products = bounded_broadcast(
+    products = stored(
         star["dim_product"]
         .join(_names(star, "dim_category", "category_id", "category_name", "category"), "category_id", "left")
-        .select("product_id", "product_name", "category", "product_rating", "product_reviews")
+        .select("product_id", "product_name", "category", "product_rating", "product_reviews"),
+        "lookup",
     )
     f = star["fact_sales"].join(products, "product_id", "inner")
     g = f.groupBy("product_name", "category").agg(
@@ -54,10 +55,11 @@ def mart_product_topn(star: Star, n: int = 10) -> DataFrame:
 
 
 def mart_customer_topn(star: Star, n: int = 10) -> DataFrame:
-    customers = bounded_broadcast(
+    customers = stored(
         star["dim_customer"]
         .join(_names(star, "dim_country", "country_id", "country_name", "country"), "country_id", "left")
-        .select("customer_id", "customer_first_name", "customer_last_name", "country")
+        .select("customer_id", "customer_first_name", "customer_last_name", "country"),
+        "lookup",
     )
     f = star["fact_sales"].join(customers, "customer_id", "inner")
     g = f.groupBy("customer_first_name", "customer_last_name", "country").agg(
@@ -99,10 +101,11 @@ def mart_time_topn(star: Star) -> DataFrame:
 
 
 def mart_store_topn(star: Star, n: int = 5) -> DataFrame:
-    stores = bounded_broadcast(
+    stores = stored(
         star["dim_store"]
         .join(_names(star, "dim_country", "country_id", "country_name", "country"), "country_id", "left")
-        .select("store_id", "store_name", F.col("store_city").alias("city"), "country")
+        .select("store_id", "store_name", F.col("store_city").alias("city"), "country"),
+        "lookup",
     )
     f = star["fact_sales"].join(stores, "store_id", "inner")
     g = f.groupBy("store_name", "city", "country").agg(
@@ -121,11 +124,12 @@ def mart_supplier_topn(star: Star, n: int = 5) -> DataFrame:
         .join(_names(star, "dim_country", "country_id", "country_name", "country"), "country_id", "left")
         .select("supplier_id", "supplier_name", "country")
     )
-    products = bounded_broadcast(
+    products = stored(
         star["dim_product"]
         .select("product_id", "product_price", "supplier_id")
         .join(suppliers, "supplier_id", "inner")
-        .select("product_id", "product_price", "supplier_name", "country")
+        .select("product_id", "product_price", "supplier_name", "country"),
+        "lookup",
     )
     f = star["fact_sales"].join(products, "product_id", "inner")
     g = f.groupBy("supplier_name", "country").agg(
@@ -144,7 +148,7 @@ def mart_supplier_topn(star: Star, n: int = 5) -> DataFrame:
 
 
 def mart_quality_topn(star: Star) -> DataFrame:
-    products = bounded_broadcast(
+    products = stored(
         star["dim_product"]
         .where(F.col("product_rating").isNotNull())
         .join(_names(star, "dim_category", "category_id", "category_name", "category"), "category_id", "left")
@@ -156,7 +160,8 @@ def mart_quality_topn(star: Star) -> DataFrame:
             "brand",
             F.col("product_rating").alias("rating"),
             F.col("product_reviews").cast(IntegerType()).alias("reviews"),
-        )
+        ),
+        "lookup",
     )
     f = star["fact_sales"].join(products, "product_id", "inner")
     g = f.groupBy("product_name", "category", "brand", "rating", "reviews").agg(

@@ -61,11 +61,11 @@ def test_first_per_key_groups_null_keys_and_breaks_ties_by_values(spark):
     assert last == {1: "x", None: "n2", 2: "b"}
 
 
-def test_dense_row_number_partitioned_path_equals_single_task(spark):
+def test_dense_row_number_with_few_and_many_buckets(spark):
     rows = [(f"file{i % 7}", i % 13, i) for i in range(500)] + [("file1", 1, -1)] * 5
     df = spark.createDataFrame(rows, "f string, line int, v int")
     small = dense_row_number(df, ["f", "line"], out="rn")
-    large = dense_row_number(df, ["f", "line"], out="rn", single_task_rows=40)
+    large = dense_row_number(df, ["f", "line"], out="rn", buckets=40)
     for result in (small, large):
         got = result.select("f", "line", "rn").collect()
         numbers = sorted(r.rn for r in got)
