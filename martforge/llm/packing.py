@@ -123,10 +123,9 @@ def pack(docs: DataFrame, tokenizer: str | None = None, rule: Rule = Rule()) ->
         packer = Packer(rule, first(0))
         for batch in batches:
             for piece in slices(batch, "text"):
-                ids, counts, _, texts = encoder(path).pieces(piece.column("text"))
-                ends = np.concatenate([[0], np.cumsum(counts)])[texts]
-                for doc_id, a, b in zip(piece.column("doc_id").to_pylist(), ends[:-1], ends[1:], strict=True):
-                    packer.add((doc_id, 0, np.append(ids[a:b], np.uint32(0)), int(b - a) + 1))
+                for doc_id, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist(), strict=True):
+                    ids = np.append(encoder(path).ids(text or ""), np.uint32(0))
+                    packer.add((doc_id, 0, ids, len(ids)))
                 yield packer.taken()
         packer.finish(False)
         yield packer.taken()

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.tokens import default_tokenizer, encoder
-from martforge.llm.words import by_slice, text_bytes
+from martforge.llm.tokens import default_tokenizer, encoder, sure_cuts
+from martforge.llm.words import by_slice
 
 #: Least bytes of a segment, but for the last one of a text.
 SEGMENT = 512
@@ -40,17 +40,16 @@ def count_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     path = tokenizer or default_tokenizer()
 
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, at = text_bytes(batch.column("text"))
-        _, counts, start, first = encoder(path).pieces(batch.column("text"))
+        data, at, start, first = sure_cuts(batch.column("text"))
+        plain = data.tobytes()
         chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        tokens = np.concatenate([[0], np.cumsum(counts)])
         trees = []
         for k in range(len(at) - 1):
             begins = start[first[k] : first[k + 1]]
-            # The first piece in each stretch of SEGMENT bytes begins a segment.
-            pick = first[k] + np.flatnonzero(np.diff((begins - at[k]) // SEGMENT, prepend=-1))
-            ends = np.append(pick, first[k + 1])
-            trees.append((_tree(np.diff(chars[np.append(start[pick], at[k + 1])])), _tree(np.diff(tokens[ends]))))
+            # The first sure place in each stretch of SEGMENT bytes begins a segment.
+            ends = np.append(begins[np.diff((begins - at[k]) // SEGMENT, prepend=-1) > 0], at[k + 1])
+            tokens = [len(encoder(path).ids(plain[a:b].decode())) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            trees.append((_tree(np.diff(chars[ends])), _tree(np.array(tokens, np.int64))))
         columns = [pa.array([t[side] for t in trees], pa.list_(pa.int64())) for side in (0, 1)]
         return pa.record_batch([batch.column("doc_id"), batch.column("version"), *columns], ["doc_id", "version", "chars", "tokens"])
 
@@ -105,7 +104,7 @@ class EditedText:
             touched.add(last)
         for leaf in range(first + 1, max(touched) + 1):
             self.put(leaf, 0, 0)
-        self.put(first, end - begin, encoder(self.path).count(self.text[begin:end]))
+        self.put(first, end - begin, len(encoder(self.path).ids(self.text[begin:end])))
         self.encoded += end - begin
 
 

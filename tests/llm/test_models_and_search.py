@@ -12,6 +12,7 @@ from martforge.llm.line_labels import judge, train
 from martforge.llm.packing import Rule as PackRule
 from martforge.llm.packing import pack
 from martforge.llm.token_counts import count_trees, recount
+from martforge.llm.tokens import default_tokenizer, encoder
 from tests.llm.plain import word_list
 
 SCHEMA = "doc_id long, text string, kept string, open string"
@@ -58,6 +59,12 @@ def test_packed_sequences_hold_every_id_once(spark, plain_tokenizer, windows):
     assert padding < 0.02 * sum(p.length for p in pieces)
 
 
+def test_ids_of_odd_texts(plain_tokenizer):
+    own = encoder(default_tokenizer())
+    for text in ["", " ", "a <|endoftext|> b<|endoftext|>", "\u3000 x\u00a0 y\u2003 z\n\n q", "\u00e9" * 3000, "it's 12ab\t\r\n", " " * 1_200_000 + "a"]:
+        assert own.ids(text).tolist() == plain_tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_follow_edits(spark, plain_tokenizer):
     rows = made_rows()
     rng = random.Random(4)
