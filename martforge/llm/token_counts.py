@@ -116,14 +116,18 @@ def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer: str
     row for each edited document: (doc_id, text, chars, tokens, n_before,
     n_tokens, encoded_chars, version), with the trees for the next edits. Edits of
     unknown documents and rows without doc_id are left out. A doc_id names one
-    document, so of repeated ones one row is taken.
+    document, so of repeated ones the row with the greatest version is taken, and
+    documents whose text isn't that of their trees are left out.
     """
     path = tokenizer or default_tokenizer()
     edit = F.struct(F.coalesce("seq", F.lit(0)).cast("long").alias("seq"), F.coalesce("at", F.lit(0)).cast("long").alias("at"), F.coalesce("length", F.lit(0)).cast("long").alias("length"), F.coalesce("new", F.lit("")).alias("new"))
     edits = edits.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.sort_array(F.collect_list(edit)).alias("edits"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    trees = trees.dropDuplicates(["doc_id"])
-    rows = texts.withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "version"]).join(trees, ["doc_id", "version"]).join(edits, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
+    texts = texts.groupBy("doc_id").agg(F.max(F.struct(F.xxhash64("text").alias("version"), "text")).alias("doc"))
+    trees = trees.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.struct("version", "chars", "tokens")).alias("tree"))
+    # All three lie by doc_id, so that texts move once; an equality of versions would make them move again.
+    rows = texts.join(trees.join(edits, "doc_id"), "doc_id").where(F.col("doc.version").bitwiseXOR(F.col("tree.version")) == 0)
+    rows = rows.select("doc_id", "doc.text", "tree.chars", "tree.tokens", "edits")
 
     def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
