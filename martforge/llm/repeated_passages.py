@@ -1,14 +1,14 @@
-"""Long passages that documents share, found with a sparse suffix array.
+"""Long passages that an earlier document holds, found by way of minimisers.
 
-A full suffix array holds a suffix for each word. Here only the suffixes at
-minimisers stay: places whose following words hash lowest among their
-neighbours, so that equal passages choose equal places. Sorted, suffixes that
-begin alike are neighbours; each match is then extended to the left and right.
+A window of 50 words is compared as a whole, but sketching them all would take a
+cell for each word. Here only minimisers are sketched: places whose following
+words hash lowest among their neighbours, so that equal windows choose equal
+places. Windows whose minimiser occurs once are single; the others are grouped
+exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,17 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.repeated_windows import share_of, shares
+from martforge.llm.repeated_windows import SECOND_FACTOR, held_earlier, later_windows, share_of, shares
 from martforge.llm.sketch import cells_for, repeated
-from martforge.llm.words import WORD_FACTOR, Sums, slices, split
+from martforge.llm.words import WORD_FACTOR, Sums, Words, slices, split
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Shortest passage in words, and the words at a minimiser that must agree.
+    """Shortest passage in words, and the words hashed at a minimiser.
 
-    Each passage of `words` words holds a minimiser with `anchor` words after
-    it, since one of any `words - anchor + 1` places in a row is chosen.
+    Each passage of `words` words holds a minimiser with its `anchor` words,
+    since one of any `words - anchor + 1` places in a row is chosen.
     """
 
     words: int = 50
@@ -45,47 +45,19 @@ def _slide(values: np.ndarray, size: int, least: np.ufunc) -> np.ndarray:
 
 
 def minimisers(hashes: np.ndarray, counts: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
-    """Chosen places among all anchors of some texts (`counts` by text), as indexes, and their text."""
+    """Least anchor hash in each passage of `words` words, and the hash at each place chosen so.
+
+    `hashes` are those of all anchors of some texts, `counts` their number by text.
+    """
     near = rule.words - rule.anchor + 1
     if len(hashes) < near:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     text = np.repeat(np.arange(len(counts)), counts)
     low = _slide(hashes, near, np.minimum)
-    low[text[: len(low)] != text[near - 1 :]] = 0
+    whole = text[: len(low)] == text[near - 1 :]
     edge = np.zeros(near - 1, np.uint64)
-    chosen = np.flatnonzero((_slide(np.concatenate([edge, low, edge]), near, np.maximum) == hashes) & (hashes > 0))
-    return chosen, text[chosen]
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words from the first on agree, row by row; 0 stands for no word."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(1)
-
-
-def _matches(key: np.ndarray, ids: np.ndarray, left: np.ndarray, right: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes that repeat a document with a smaller id, and the words agreeing before and after the anchor.
-
-    Sorts by the words that follow and compares neighbours, then once more by
-    the words before. In each chain of matching neighbours the smallest
-    document keeps its passage.
-    """
-    at, before, after = [], [], []
-    words = lambda x: [x[:, k : k + 4].astype(">u2").tobytes() for k in range(0, x.shape[1], 4)]
-    columns = lambda x: [np.frombuffer(b, ">u8") for b in words(np.ascontiguousarray(np.pad(x, ((0, 0), (0, -x.shape[1] % 4)))))]
-    for first, then in ((right, left), (left, right)):
-        order = np.lexsort([ids, *columns(then)[::-1], *columns(first)[::-1], key])
-        k, i = key[order], ids[order]
-        l, r = _common(left[order][1:], left[order][:-1]), _common(right[order][1:], right[order][:-1])
-        match = (k[1:] == k[:-1]) & (l + r + rule.anchor >= rule.words)
-        chain = np.concatenate([[0], np.cumsum(~match)]) if len(k) else np.zeros(0, np.int64)
-        start = np.flatnonzero(np.diff(chain, prepend=-1))
-        keeper = np.minimum.reduceat(i, start)[chain] if len(k) else i
-        widest = lambda x: np.maximum(np.concatenate([[0], np.where(match, x, 0)]), np.concatenate([np.where(match, x, 0), [0]])) if len(k) else i
-        lost = i > keeper
-        at.append(order[lost])
-        before.append(widest(l)[lost])
-        after.append(widest(r)[lost])
-    return np.concatenate(at), np.concatenate(before), np.concatenate(after)
+    chosen = (_slide(np.concatenate([edge, np.where(whole, low, 0), edge]), near, np.maximum) == hashes) & (hashes > 0)
+    return low[whole], hashes[chosen]
 
 
 def cut_repeated_passages(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -97,109 +69,62 @@ def cut_repeated_passages(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     that repeat only within one document stay, as do null and blank texts and
     rows without doc_id. The first holder of a passage keeps it.
 
-    A task settles passages that several of its own documents hold in the same
-    surroundings, so a passage that very many share costs one entry a task.
+    Words are cut if they lie in a window of 50 words that also starts in a
+    smaller doc_id, whatever surrounds it there. A passage that very many share
+    costs one entry a window for each megabyte of text.
     """
     extra = ("n_words", "n_removed", "removed")
     docs = docs.drop(*extra).withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
     total, n = shares(docs, rule.share_bytes)
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    context = rule.words - rule.anchor
 
-    def anchors(batch: pa.RecordBatch):
+    def least(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         words = split(batch.column("text"))
         hashes = words.hashes()
         start, counts = words.windows(rule.anchor)
-        keys = Sums(hashes, WORD_FACTOR).runs(start, rule.anchor)
-        chosen, text = minimisers(keys, counts, rule)
-        return words, hashes, keys[chosen], start[chosen], text
-
-    seen = docs.sparkSession.sparkContext.broadcast(repeated(known, lambda batch: anchors(batch)[2], cells_for(total / 40)))
-
-    def around(words, hashes: np.ndarray, start: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sixteen bits of each word before (nearest first) and after the anchors; 0 beyond the text."""
-        short = np.maximum(hashes.astype(np.uint16), 1)
-        steps = np.arange(context)
-        left, right = start[:, None] - 1 - steps, start[:, None] + rule.anchor + steps
-        inside = left >= words.first[text][:, None], right < words.first[text + 1][:, None]
-        return tuple(np.where(ok, short[np.where(ok, where, 0)], 0).astype(np.uint16) for where, ok in zip((left, right), inside, strict=True))
-
-    names = ("keys", "ids", "starts", "left", "right", "cuts")
-
-    def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                words, hashes, keys, start, text = anchors(piece)
-                maybe = seen.value.may_repeat(keys)
-                keys, start, text = keys[maybe], start[maybe], text[maybe]
-                left, right = around(words, hashes, start, text) if len(keys) else (np.zeros((0, context), np.uint16),) * 2
-                ids = piece.column("doc_id").to_numpy()[text]
-                start = start - words.first[text]
-                alike = Sums(np.concatenate([left, right], 1).astype(np.uint64).ravel(), WORD_FACTOR).runs(np.arange(len(keys)) * 2 * context, 2 * context)
-                order = np.lexsort((ids, alike, keys))
-                keys, alike, ids, start, left, right = (x[order] for x in (keys, alike, ids, start, left, right))
-                new = np.ones(len(keys), bool)
-                new[1:] = (keys[1:] != keys[:-1]) | (alike[1:] != alike[:-1])
-                later = ids > ids[new][np.cumsum(new) - 1] if len(ids) else new
-                l, r = (left != 0).sum(1), (right != 0).sum(1)
-                cut = later & (l + r + rule.anchor >= rule.words)
-                cuts = np.stack([ids, start - l, start + rule.anchor + r], 1).astype(np.int64)
-                to = (keys >> np.uint64(20)) % np.uint64(n)
-                found = np.unique(to)
-                values = [[x.tobytes() for x in (keys[a], ids[a], start[a], left[a], right[a], cuts[b])] for a, b in (((to == k) & ~later, (to == k) & cut) for k in found)]
-                yield pa.record_batch({"bucket": found.astype(np.int32)} | {name: pa.array([v[k] for v in values], pa.binary()) for k, name in enumerate(names)})
-
-    def compare(table: pa.Table) -> pa.Table:
-        keys, ids, start, left, right, cuts = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in zip(names, (np.uint64, np.int64, np.int64, np.uint16, np.uint16, np.int64), strict=True))
-        at, before, after = _matches(keys, ids, left.reshape(-1, context), right.reshape(-1, context), rule)
-        cuts = np.concatenate([cuts.reshape(-1, 3), np.stack([ids[at], start[at] - before, start[at] + rule.anchor + after], 1)])
-        cuts = cuts[np.argsort(cuts[:, 0] % n, kind="stable")]
-        found, begin = np.unique(cuts[:, 0] % n, return_index=True)
-        return pa.table({"share": found.astype(np.int32), "cuts": pa.array([x.tobytes() for x in np.split(cuts, begin[1:])] if len(found) else [], pa.binary())})
+        return words, hashes, *minimisers(Sums(hashes, WORD_FACTOR).runs(start, rule.anchor), counts, rule)
+
+    seen = docs.sparkSession.sparkContext.broadcast(repeated(known, lambda batch: least(batch)[3], cells_for(total / 40)))
+
+    def windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, hashes, low, _ = least(batch)
+        start, counts = words.windows(rule.words)
+        maybe = np.flatnonzero(seen.value.may_repeat(low))
+        ids = np.repeat(batch.column("doc_id").to_numpy(), counts)[maybe]
+        keys, second = (Sums(hashes, factor).runs(start[maybe], rule.words) for factor in (WORD_FACTOR, SECOND_FACTOR))
+        return keys, second, ids
 
     result = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "removed": F.lit(None).cast("array<array<long>>")})
 
-    def cut(texts: pa.Table, cuts: pa.Table) -> pa.Table:
-        cuts = np.frombuffer(b"".join(cuts["cuts"].to_pylist()), np.int64).reshape(-1, 3)
-        cuts = cuts[np.argsort(cuts[:, 0], kind="stable")]
+    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        gone = np.unique(np.frombuffer(b"".join(marks["marks"].to_pylist()), np.uint64))
         out = []
         for batch in texts.combine_chunks().to_batches():
-            out += [_cut_slice(piece, cuts) for piece in slices(batch, "text")]
+            out += [_cut_slice(piece, *held_earlier(piece, rule.words, gone)) for piece in slices(batch, "text")]
         return pa.Table.from_batches(out) if out else texts
 
-    suffix = known.mapInArrow(suffixes, "bucket int, keys binary, ids binary, starts binary, left binary, right binary, cuts binary")
-    found = suffix.groupBy("bucket").applyInArrow(compare, "share int, cuts binary")
-    return result.groupBy(share_of(n)).cogroup(found.groupBy("share")).applyInArrow(cut, result.schema)
+    marks = later_windows(known, n, windows)
+    return result.groupBy(share_of(n)).cogroup(marks.groupBy("share")).applyInArrow(cut, result.schema)
 
 
-def _cut_slice(batch: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch:
-    """The rows with their cuts (doc_id, first word, word after the last) applied."""
-    words = split(batch.column("text"))
+def _cut_slice(batch: pa.RecordBatch, words: Words, drop: np.ndarray) -> pa.RecordBatch:
+    """The rows without the words that `drop` marks."""
     texts, removed, spans = [], [], []
-    for k, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)):
-        a, b = np.searchsorted(cuts[:, 0], [doc_id, doc_id + 1]) if doc_id is not None else (0, 0)
+    for k, text in enumerate(batch.column("text").to_pylist()):
         first, last = words.first[k], words.first[k + 1]
-        own = cuts[a:b]
-        # Rows that repeat a doc_id with another text may be shorter than a span.
-        own = own[own[:, 2] <= last - first]
-        if not len(own):
+        gone = np.concatenate([[False], drop[first:last], [False]])
+        starts, ends = np.flatnonzero(gone[1:] & ~gone[:-1]), np.flatnonzero(~gone[1:] & gone[:-1])
+        removed.append(int((ends - starts).sum()))
+        spans.append([[int(s), int(e)] for s, e in zip(starts, ends, strict=True)])
+        if not len(starts):
             texts.append(text)
-            removed.append(0)
-            spans.append([])
             continue
-        edges = np.zeros(last - first + 1, np.int64)
-        np.add.at(edges, own[:, 1], 1)
-        np.add.at(edges, own[:, 2], -1)
-        gone = np.concatenate([[False], np.cumsum(edges)[:-1] > 0, [False]])
-        starts, ends = np.flatnonzero(gone[1:] & ~gone[:-1]), np.flatnonzero(~gone[1:] & gone[:-1])
         data, base = text.encode(), words.start[first] - _lead(text)
         parts, at = [], 0
         for s, e in zip(starts, ends, strict=True):
             parts.append(data[at : words.start[first + s] - base])
             at = words.start[first + e] - base if first + e < last else len(data)
         texts.append(b"".join([*parts, data[at:]]).decode())
-        removed.append(int((ends - starts).sum()))
-        spans.append([[int(s), int(e)] for s, e in zip(starts, ends, strict=True)])
     new = {"text": pa.array(texts, pa.string()), "n_words": pa.array(words.counts), "n_removed": pa.array(removed, pa.int64()), "removed": pa.array(spans, pa.list_(pa.list_(pa.int64())))}
     return pa.record_batch({name: new.get(name, batch.column(name)) for name in batch.schema.names})
 

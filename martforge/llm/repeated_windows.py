@@ -6,7 +6,7 @@ the few windows that the sketch can't show to be single.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -52,34 +52,13 @@ def covered(words: Words, start: np.ndarray, length: np.ndarray | int) -> np.nda
     return np.cumsum(change)[:-1] > 0
 
 
-def remove_repeated_windows(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """Drop each word of `docs` (doc_id, text) in a window that also starts in a smaller doc_id.
+def later_windows(known: DataFrame, n: int, windows: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """Marks of the windows that also start in a smaller doc_id, by the share of n that their document is in.
 
-    Returns (doc_id, n_words, n_removed, kept_text), one row a document; the
-    kept words are joined by one space. Null and blank texts have no words.
-    Rows that repeat a doc_id don't count as earlier than each other. A row
-    without doc_id is neither earlier nor later than any and stays whole.
-
-    A task settles by itself which windows repeat among its own documents and
-    asks for the first of them only, so a window that very many documents share
-    costs one entry for each megabyte of text.
+    `windows` gives two hashes and the doc_id of each window of some rows that
+    may repeat. Of those that repeat among its own documents a task sends only
+    the first, so that a frequent window costs one entry for each slice of text.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    total, n = shares(docs, rule.share_bytes)
-    known = docs.where("doc_id is not null")
-
-    def windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = split(batch.column("text"))
-        start, counts = words.windows(rule.window)
-        hashes = words.hashes()
-        return hashes, start, counts
-
-    def keys_of(batch: pa.RecordBatch) -> np.ndarray:
-        hashes, start, _ = windows(batch)
-        return Sums(hashes, WORD_FACTOR).runs(start, rule.window)
-
-    # A word and its blank take about six bytes, so there are fewer windows than bytes / 4.
-    seen = docs.sparkSession.sparkContext.broadcast(repeated(known, keys_of, cells_for(total / 4)))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,12 +66,7 @@ def remove_repeated_windows(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
                 yield ask_slice(piece)
 
     def ask_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, start, counts = windows(batch)
-        keys = Sums(hashes, WORD_FACTOR).runs(start, rule.window)
-        maybe = np.flatnonzero(seen.value.may_repeat(keys))
-        ids = np.repeat(batch.column("doc_id").to_numpy(), counts)[maybe]
-        second = Sums(hashes, SECOND_FACTOR).runs(start[maybe], rule.window)
-        keys = keys[maybe]
+        keys, second, ids = windows(batch)
         order = np.lexsort((ids, second, keys))
         keys, second, ids = keys[order], second[order], ids[order]
         new = np.ones(len(keys), bool)
@@ -122,27 +96,71 @@ def remove_repeated_windows(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         marks = np.split(settled[1][order], at[1:]) if len(found) else []
         return pa.table({"share": pa.array(found.astype(np.int32)), "marks": pa.array([x.tobytes() for x in marks], pa.binary())})
 
+    asked = known.mapInArrow(ask, "bucket int, keys binary, second binary, ids binary, settled binary")
+    return asked.groupBy("bucket").applyInArrow(answer, "share int, marks binary")
+
+
+def held_earlier(batch: pa.RecordBatch, size: int, gone: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of the texts, and which of them lie in a window with a mark in `gone`."""
+    words = split(batch.column("text"))
+    start, counts = words.windows(size)
+    ids = batch.column("doc_id")
+    keys = Sums(words.hashes(), WORD_FACTOR).runs(start, size)
+    hit = np.isin(_marks(keys, np.repeat(ids.fill_null(0).to_numpy(), counts)), gone)
+    hit &= np.repeat(ids.is_valid().to_numpy(zero_copy_only=False), counts)
+    return words, covered(words, start[hit], size)
+
+
+def remove_repeated_windows(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """Drop each word of `docs` (doc_id, text) in a window that also starts in a smaller doc_id.
+
+    Returns (doc_id, n_words, n_removed, kept_text), one row a document; the
+    kept words are joined by one space. Null and blank texts have no words.
+    Rows that repeat a doc_id don't count as earlier than each other. A row
+    without doc_id is neither earlier nor later than any and stays whole.
+
+    A task settles by itself which windows repeat among its own documents and
+    asks for the first of them only, so a window that very many documents share
+    costs one entry for each megabyte of text.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    total, n = shares(docs, rule.share_bytes)
+    known = docs.where("doc_id is not null")
+
+    def windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = split(batch.column("text"))
+        start, counts = words.windows(rule.window)
+        hashes = words.hashes()
+        return hashes, start, counts
+
+    def keys_of(batch: pa.RecordBatch) -> np.ndarray:
+        hashes, start, _ = windows(batch)
+        return Sums(hashes, WORD_FACTOR).runs(start, rule.window)
+
+    # A word and its blank take about six bytes, so there are fewer windows than bytes / 4.
+    seen = docs.sparkSession.sparkContext.broadcast(repeated(known, keys_of, cells_for(total / 4)))
+
+    def asked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, start, counts = windows(batch)
+        keys = Sums(hashes, WORD_FACTOR).runs(start, rule.window)
+        maybe = np.flatnonzero(seen.value.may_repeat(keys))
+        ids = np.repeat(batch.column("doc_id").to_numpy(), counts)[maybe]
+        return keys[maybe], Sums(hashes, SECOND_FACTOR).runs(start[maybe], rule.window), ids
+
     def keep(texts: pa.Table, marks: pa.Table) -> pa.Table:
         gone = np.unique(np.frombuffer(b"".join(marks["marks"].to_pylist()), np.uint64))
         out = []
         for batch in texts.combine_chunks().to_batches():
             for piece in slices(batch, "text"):
-                hashes, start, counts = windows(piece)
-                words = split(piece.column("text"))
-                ids = piece.column("doc_id")
-                keys = Sums(hashes, WORD_FACTOR).runs(start, rule.window)
-                hit = np.isin(_marks(keys, np.repeat(ids.fill_null(0).to_numpy(), counts)), gone)
-                hit &= np.repeat(ids.is_valid().to_numpy(zero_copy_only=False), counts)
-                drop = covered(words, start[hit], rule.window)
+                words, drop = held_earlier(piece, rule.window, gone)
                 removed = np.diff(np.concatenate([[0], np.cumsum(drop)])[words.first])
                 kept = []
                 for k, text in enumerate(piece.column("text").to_pylist()):
                     parts = (text or "").encode().split()
                     kept.append(b" ".join(compress(parts, ~drop[words.first[k] : words.first[k + 1]]) if removed[k] else parts).decode())
-                out.append(pa.record_batch({"doc_id": ids, "n_words": words.counts, "n_removed": removed, "kept_text": pa.array(kept, pa.string())}))
+                out.append(pa.record_batch({"doc_id": piece.column("doc_id"), "n_words": words.counts, "n_removed": removed, "kept_text": pa.array(kept, pa.string())}))
         return pa.Table.from_batches(out, None if out else pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())]))
 
-    asked = known.mapInArrow(ask, "bucket int, keys binary, second binary, ids binary, settled binary")
-    marks = asked.groupBy("bucket").applyInArrow(answer, "share int, marks binary")
+    marks = later_windows(known, n, asked)
     both = docs.groupBy(share_of(n)).cogroup(marks.groupBy("share"))
     return both.applyInArrow(keep, "doc_id long, n_words long, n_removed long, kept_text string")

@@ -50,9 +50,8 @@ def test_windows_like_a_plain_search(spark, share_bytes):
     assert {r[0]: tuple(r[1:]) for r in found} == expected
 
 
-def test_passages_like_a_plain_search(spark):
-    rows = made_rows()
-    found = cut_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+def passages_as_expected(docs, rows):
+    found = cut_repeated_passages(docs).collect()
     expected = windows_removed(rows, 50)
     assert len(found) == len(rows)
     for row in found:
@@ -62,6 +61,23 @@ def test_passages_like_a_plain_search(spark):
         assert (row.n_words, row.n_removed, row.share) == (len(words), len(gone), "clash")
 
 
+def test_passages_like_a_plain_search(spark):
+    rows = made_rows()
+    passages_as_expected(spark.createDataFrame(rows, SCHEMA).repartition(3), rows)
+
+
+def one_row_a_partition(spark, texts):
+    rows = [(k + 1, " ".join(text), "clash", "clash") for k, text in enumerate(texts)]
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), SCHEMA), rows
+
+
+def test_copies_that_quote_an_earlier_passage_keep_their_own_words(spark):
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    quoted = words("quoted", 55)
+    copy = words("before", 40) + quoted + words("after", 40)
+    passages_as_expected(*one_row_a_partition(spark, [words("a", 30) + quoted + words("b", 30), copy, copy]))
+
+
 def test_missing_ids_and_empty_tables(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(None, text, "", ""), (None, text, "", ""), (4, text, "", ""), (4, text, "", ""), (9, text, "", "")]
