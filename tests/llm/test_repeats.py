@@ -78,6 +78,19 @@ def test_copies_that_quote_an_earlier_passage_keep_their_own_words(spark):
     passages_as_expected(*one_row_a_partition(spark, [words("a", 30) + quoted + words("b", 30), copy, copy]))
 
 
+def test_passages_whose_parts_are_frequent(spark):
+    rng = random.Random(7)
+    words = lambda n: ["".join(rng.choices("abcde", k=9)) for _ in range(n)]
+    texts = []
+    for _ in range(4):
+        passage = words(50)
+        for part in [passage] * 2 + [passage[1:], passage[:-1]] * 12:
+            texts.append(words(20) + part + words(20))
+    rng.shuffle(texts)
+    docs, rows = one_row_a_partition(spark, texts)
+    passages_as_expected(docs.coalesce(8), rows)
+
+
 def test_missing_ids_and_empty_tables(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(None, text, "", ""), (None, text, "", ""), (4, text, "", ""), (4, text, "", ""), (9, text, "", "")]
