@@ -49,8 +49,10 @@ def cuts(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: int = 3)
     rows = docs.select("source", _key(), word_count().alias("size"))
     ranges = rows.groupBy("source", F.shiftrightunsigned("key", 52).alias("range")).agg(F.sum("size").alias("words"))
     shares = targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), weights, epochs)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    shares = shares.withColumn("whole", whole).withColumn("left", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
+    # In whole words first, or a rest just below the source's size would round up to an epoch that no cut lies in.
+    owed = F.round("target").cast("long")
+    whole = F.when(F.col("source_size") > 0, F.floor(owed / F.col("source_size"))).otherwise(0)
+    shares = shares.withColumn("whole", whole).withColumn("left", owed - F.col("whole") * F.col("source_size"))
 
     along = Window.partitionBy("source").orderBy("range")
     ranges = ranges.withColumn("before", F.sum("words").over(along) - F.col("words")).withColumnRenamed("source", "of")

@@ -58,6 +58,16 @@ def test_targets_and_taken_words(spark):
     assert words == +taken
 
 
+def test_targets_just_below_a_whole_epoch(spark):
+    rows = [(k, " ".join(["word"] * n), source, "", "") for k, (source, n) in enumerate([("a", 10), ("b", 20), ("c", 29)])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id: r.taken for r in mixed_words(docs).collect()} == {0: 10, 1: 20, 2: 30}
+    words = Counter()
+    for r in mix(docs).collect():
+        words[r.source] += len(word_list(r.text))
+    assert words == {"a": 10, "b": 20, "c": 30}
+
+
 def test_even_shards_keep_equal_texts_together(spark):
     rows = made_rows() + [(1000 + k, f"pair {k // 2}", "a", "", "") for k in range(400)]
     found = shard_documents(spark.createDataFrame(rows, SCHEMA)).collect()
