@@ -52,8 +52,8 @@ def covered(words: Words, start: np.ndarray, length: np.ndarray | int) -> np.nda
     return np.cumsum(change)[:-1] > 0
 
 
-def later_windows(known: DataFrame, n: int, windows: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
-    """Marks of the windows that also start in a smaller doc_id, by the share of n that their document is in.
+def first_windows(known: DataFrame, n: int, windows: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """The windows to compare between tasks, in n buckets by their hash.
 
     `windows` gives two hashes and the doc_id of each window of some rows that
     may repeat. Of those that repeat among its own documents a task sends only
@@ -81,6 +81,12 @@ def later_windows(known: DataFrame, n: int, windows: Callable[[pa.RecordBatch],
                 column.append(values.tobytes())
         return pa.record_batch({"bucket": pa.array(names, pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in zip(("keys", "second", "ids", "settled"), columns, strict=True)})
 
+    return known.mapInArrow(ask, "bucket int, keys binary, second binary, ids binary, settled binary")
+
+
+def later_windows(known: DataFrame, n: int, windows: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """Marks of the windows that also start in a smaller doc_id, by the share of n that their document is in."""
+
     def answer(table: pa.Table) -> pa.Table:
         keys, second, ids = (np.frombuffer(b"".join(table[k].to_pylist()), kind) for k, kind in (("keys", np.uint64), ("second", np.uint32), ("ids", np.int64)))
         order = np.lexsort((ids, second, keys))
@@ -96,8 +102,7 @@ def later_windows(known: DataFrame, n: int, windows: Callable[[pa.RecordBatch],
         marks = np.split(settled[1][order], at[1:]) if len(found) else []
         return pa.table({"share": pa.array(found.astype(np.int32)), "marks": pa.array([x.tobytes() for x in marks], pa.binary())})
 
-    asked = known.mapInArrow(ask, "bucket int, keys binary, second binary, ids binary, settled binary")
-    return asked.groupBy("bucket").applyInArrow(answer, "share int, marks binary")
+    return first_windows(known, n, windows).groupBy("bucket").applyInArrow(answer, "share int, marks binary")
 
 
 def held_earlier(batch: pa.RecordBatch, size: int, gone: np.ndarray) -> tuple[Words, np.ndarray]:
