@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martforge.llm.words import _BLANK, _OF_BYTE, BYTE_FACTOR, WORD_FACTOR, Sums, Words, by_slice, mix, split
+from martforge.llm.words import _OF_BYTE, BLANK, BYTE_FACTOR, WORD_FACTOR, Sums, Words, by_slice, mix, split
 
 SYMBOLS = b"#*$%&|<>"
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -69,7 +69,7 @@ def lines_of(words: Words, at: np.ndarray) -> Lines:
     again = np.ones(len(keys), bool)
     again[np.unique(keys, return_index=True)[1]] = False
     sums = lambda table: (lambda total: (total[end] - total[start]).astype(float))(np.concatenate([[0], np.cumsum(table[data])]))
-    letters, inside = np.maximum(sums(_LETTER), 1), np.maximum(sums(~_BLANK), 1)
+    letters, inside = np.maximum(sums(_LETTER), 1), np.maximum(sums(~BLANK), 1)
     features = np.stack(
         [np.ones(len(start)), np.minimum(sums(_SYMBOL) / count, 3), np.minimum(sums(_MARK) / count, 3), sums(_UPPER) / letters, sums(_DIGIT) / inside, again, count < 4, np.minimum(inside / count, 20) / 10], 1
     )
@@ -201,7 +201,7 @@ def judge(docs: DataFrame, field: LineField, rule: Rule = Rule()) -> DataFrame:
         n, repeats = words.counts, repeated_words(words)
         failed = (n < rule.least_words) | (100 * repeats > rule.most_repeated_percent * n)
         share = content / np.maximum(n, 1)
-        values = n, sums(~_BLANK[words.data] & ((words.data & 0xC0) != 0x80)), sums(_SYMBOL[words.data]), np.bincount(of, lines.again, minlength=len(at)).astype(np.int64), repeats, failed, share, ~failed & (share >= rule.content_share)
+        values = n, sums(~BLANK[words.data] & ((words.data & 0xC0) != 0x80)), sums(_SYMBOL[words.data]), np.bincount(of, lines.again, minlength=len(at)).astype(np.int64), repeats, failed, share, ~failed & (share >= rule.content_share)
         kept = {name: batch.column(name) for name in batch.schema.names if name not in added}
         return pa.record_batch(kept | dict(zip(added, map(pa.array, values), strict=True)))
 

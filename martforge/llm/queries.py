@@ -13,6 +13,9 @@ from martforge.llm.packing import pack
 from martforge.llm.repeated_passages import cut_repeated_passages
 from martforge.llm.repeated_windows import remove_repeated_windows
 from martforge.llm.sharding import shard_documents
+from martforge.llm.wavelet import read_token_files, write_token_files
+from martforge.llm.whitening import fit, usable, whiten
+from martforge.runtime import work_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +70,31 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * 64).cast("double")).otherwise(x.cast("double"))
     vectors = rows.select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
     return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def write_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token files, read them back, and give each document's place in them and a checksum."""
+    path = work_dir(spark, "token-files")
+    write_token_files(_documents(spark, folder), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector, in steps of 1/64 from a million on, along the 16 strongest components, one row a component.
+
+    `deviation` is the squared distance from the mean times the square of the
+    number of distinct vectors, which is a whole number.
+    """
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").where(usable("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+    rows = rows.select(F.col("vec_id").cast("long"), steps.alias("vector"))
+    found = fit(rows, 16)
+    sums = F.array(*[F.lit(int(x)) for x in found.sums]).cast("array<long>")
+    squares = F.zip_with("vector", sums, lambda x, s: (x * found.n - s) * (x * found.n - s))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b)
+    explained = F.array(*[F.lit(float(x / found.total)) for x in found.values]).cast("array<double>")
+    rows = whiten(rows.withColumn("deviation", deviation), found)
+    rows = rows.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("component", "at"))
+    return rows.select(
+        "vec_id", (F.col("component") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "at.whitened", "at.explained", F.lit(found.identity_error).alias("identity_error")
+    )

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 #: The same words as a regular expression, for Spark's functions and Python's re.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BLANK = np.zeros(256, bool)
-_BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes that separate words.
+BLANK = np.zeros(256, bool)
+BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -112,7 +113,7 @@ def split(texts: pa.Array, lower: bool = False) -> Words:
     """Words of an Arrow string array; null counts as empty, `lower` turns A-Z into a-z."""
     data, at = text_bytes(texts)
     data = _LOWER[data] if lower else data
-    inside = ~_BLANK[data]
+    inside = ~BLANK[data]
     joined = np.zeros(len(data) + 1, bool)  # joined[i]: bytes i - 1 and i belong to one word
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[at] = False
