@@ -138,7 +138,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
             return pa.record_batch([*numbers, *parts], names=["shard", "n_ids", "n_bits", "docs", "lengths", "zeros", "planes"])
 
         for batch in batches:
-            for piece in slices(batch, "text", 1 << 22):
+            for piece in slices(batch, "text", 1 << 23):
                 ids, counts = encoder.encode(piece.column("text"), end_id)
                 held.append((piece.column("doc_id").to_numpy(), counts, ids))
                 if sum(len(ids) for *_, ids in held) >= shard_ids:

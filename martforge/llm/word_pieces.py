@@ -13,12 +13,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from martforge.llm.words import BLANK, ranges, text_bytes
 
 #: A process forgets its words when it knows so many.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 2_000_000
 
 _LETTER = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _STOP = np.isin(np.arange(256), [ord(","), ord(".")])
@@ -40,6 +41,14 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeStringArray.from_buffers(len(start), *buffers), np.diff(np.searchsorted(start, at))
 
 
+def _same_ids(words: pa.Array) -> pa.Array:
+    """Words with equal ids made equal where that is sure: without blanks after them, and plain letters in lower case."""
+    words = pc.utf8_rtrim(words, " \t\n\x0b\x0c\r")
+    # A special token begins with "<".
+    plain = pc.and_(pc.string_is_ascii(words), pc.invert(pc.match_substring(words, "<")))
+    return pc.if_else(plain, pc.ascii_lower(words), words)
+
+
 class PieceEncoder:
     """Ids by a file of the tokenizers library whose pre-tokens hold no blanks."""
 
@@ -49,27 +58,37 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids, self.start, self.count = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        count = np.array(list(map(len, found)), np.int64)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Add the ids of new words, and return the words in the order in which they are known."""
+        # One run of plain letters is one pre-token, which the merges take as it is.
+        letters = pc.and_(pc.string_is_ascii(words), pc.ascii_is_alpha(words))
+        merges = self.tokenizer.model.tokenize
+        found = [[x.id for x in merges(word)] for word in words.filter(letters).to_pylist()]
+        others = words.filter(pc.invert(letters))
+        found += [x.ids for x in self.tokenizer.encode_batch_fast(others.to_pylist(), add_special_tokens=False)]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        words = pa.concat_arrays([words.filter(letters), others])
+        self.known = pa.concat_arrays([self.known, words])
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))])
+        return words
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row with `end_id` after each text, and their number by text."""
         words, n_words = _words(texts)
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = _same_ids(words.dictionary)
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        place = np.array([self.known[w] for w in distinct], np.int64)[words.indices.to_numpy()]
+        place, before = pc.index_in(distinct, self.known), len(self.known)
+        new = distinct.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().copy()
+        place[place < 0] = before + pc.index_in(new, self._learn(new.unique())).to_numpy()
+        place = place[words.indices.to_numpy()]
         begins = np.concatenate([[0], np.cumsum(self.count[place])])[np.concatenate([[0], np.cumsum(n_words)])]
         ids = self.ids[ranges(self.start[place], self.count[place])]
         return np.insert(ids, begins[1:], np.uint32(end_id)), np.diff(begins) + 1
