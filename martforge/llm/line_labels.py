@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martforge.llm.words import _OF_BYTE, BLANK, BYTE_FACTOR, WORD_FACTOR, Sums, Words, by_slice, mix, split
+from martforge.llm.words import BLANK, BYTE_FACTOR, WORD_FACTOR, Sums, Words, by_slice, mix, span_hashes, split
 
 SYMBOLS = b"#*$%&|<>"
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -65,7 +65,7 @@ def lines_of(words: Words, at: np.ndarray) -> Lines:
     start, end, count = start[full], end[full], count[full]
     text = np.searchsorted(at, start, side="right") - 1
     broken = data[end - 1] == 0x0A if len(end) else np.zeros(0, bool)
-    keys = mix(Sums(_OF_BYTE[data], BYTE_FACTOR).runs(start, end - broken - start) ^ (text.astype(np.uint64) * np.uint64(WORD_FACTOR)))
+    keys = mix(span_hashes(data, start, end - broken) ^ (text.astype(np.uint64) * np.uint64(WORD_FACTOR)))
     again = np.ones(len(keys), bool)
     again[np.unique(keys, return_index=True)[1]] = False
     sums = lambda table: (lambda total: (total[end] - total[start]).astype(float))(np.concatenate([[0], np.cumsum(table[data])]))

@@ -6,6 +6,7 @@ the few windows that the sketch can't show to be single.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -31,9 +32,15 @@ class Rule:
 
 
 def shares(docs: DataFrame, size: int) -> tuple[float, int]:
-    """Bytes of all texts, and the number of shares of about `size` bytes."""
+    """Bytes of all texts, and the number of shares of about `size` bytes.
+
+    The number is prime, so that ids at regular distances go to all shares.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return total, int(total // size) + 1
+    n = int(total // size) + 1
+    while any(n % k == 0 for k in range(2, math.isqrt(n) + 1)):
+        n += 1
+    return total, n
 
 
 def share_of(n: int) -> Column:
@@ -132,25 +139,20 @@ def remove_repeated_windows(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     total, n = shares(docs, rule.share_bytes)
     known = docs.where("doc_id is not null")
 
-    def windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = split(batch.column("text"))
-        start, counts = words.windows(rule.window)
-        hashes = words.hashes()
-        return hashes, start, counts
-
     def keys_of(batch: pa.RecordBatch) -> np.ndarray:
-        hashes, start, _ = windows(batch)
-        return Sums(hashes, WORD_FACTOR).runs(start, rule.window)
+        words = split(batch.column("text"))
+        return Sums(words.hashes(), WORD_FACTOR).runs(words.windows(rule.window)[0], rule.window)
 
     # A word and its blank take about six bytes, so there are fewer windows than bytes / 4.
     seen = docs.sparkSession.sparkContext.broadcast(repeated(known, keys_of, cells_for(total / 4)))
 
     def asked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, start, counts = windows(batch)
-        keys = Sums(hashes, WORD_FACTOR).runs(start, rule.window)
+        words = split(batch.column("text"))
+        start, counts = words.windows(rule.window)
+        keys = Sums(words.hashes(), WORD_FACTOR).runs(start, rule.window)
         maybe = np.flatnonzero(seen.value.may_repeat(keys))
         ids = np.repeat(batch.column("doc_id").to_numpy(), counts)[maybe]
-        return keys[maybe], Sums(hashes, SECOND_FACTOR).runs(start[maybe], rule.window), ids
+        return keys[maybe], Sums(words.hashes(1), SECOND_FACTOR).runs(start[maybe], rule.window), ids
 
     def keep(texts: pa.Table, marks: pa.Table) -> pa.Table:
         gone = np.unique(np.frombuffer(b"".join(marks["marks"].to_pylist()), np.uint64))

@@ -23,7 +23,7 @@ BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-#: Odd factors of the polynomial hashes over bytes and over words.
+#: Odd factors that spread numbers, the second in the polynomial hashes of runs of words.
 BYTE_FACTOR = 0x9E3779B97F4A7C15
 WORD_FACTOR = 0xD1342543DE82EF95
 
@@ -35,7 +35,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_OF_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_FACTOR))
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hash of the bytes from each start to its end, none of them empty; seeds give independent hashes.
+
+    Every 8 bytes are spread with their place before they are added up, so that
+    no regular text cancels itself out.
+    """
+    if not len(start):
+        return np.zeros(0, np.uint64)
+    count = (end - start + 7) >> 3
+    place = ranges(np.zeros(len(count), np.int64), count)
+    at = np.repeat(start, count) + 8 * place
+    overlapping = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    missing = np.maximum(at + 8 - np.repeat(end, count), 0).astype(np.uint64)
+    eight = overlapping[at] & (np.uint64(2**64 - 1) >> (missing * np.uint64(8)))
+    spread = mix(eight ^ mix((place.astype(np.uint64) + np.uint64(seed * 2**32 + 1)) * np.uint64(BYTE_FACTOR)))
+    return mix(np.add.reduceat(spread, np.cumsum(count) - count) + (end - start).astype(np.uint64) * np.uint64(BYTE_FACTOR))
 
 
 class _Powers:
@@ -85,8 +100,8 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self) -> np.ndarray:
-        return Sums(_OF_BYTE[self.data], BYTE_FACTOR).runs(self.start, self.end - self.start)
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        return span_hashes(self.data, self.start, self.end, seed)
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word of each window of n words inside one text, and the windows' count by text."""

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from martforge.llm.near_duplicates import Rule, near_duplicates
+from martforge.llm.repeated_windows import remove_repeated_windows
 from tests.llm.plain import word_list
 
 SCHEMA = "doc_id long, text string, signature string"
@@ -54,6 +55,33 @@ def test_same_groups_as_comparing_all_pairs(spark, block):
     assert len(found) == len(rows)
 
 
+def test_large_group_just_below_the_threshold(spark):
+    """Made-up copies with so many edits that few pairs are near enough, in blocks."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base, rows = [word() for _ in range(120)], []
+    for k in range(250):
+        copy = list(base)
+        for _ in range(rng.choice([2, 2, 3])):
+            copy[rng.randrange(len(copy))] = word()
+        rows.append((k, " ".join(copy), ""))
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(7), Rule(block=20)).collect()
+    wanted = expected(rows)
+    assert 5 < sum(top for *_, top in wanted.values()) < 245
+    assert {r[0]: tuple(r[1:]) for r in found} == wanted
+
+
+def test_regular_words_are_told_apart(spark):
+    """The Thue-Morse sequence and its mirror image cancel out in sums of powers."""
+    letters = ["ab"[k.bit_count() % 2] for k in range(1024)]
+    one, other = "".join(letters), "".join("ab"[c == "a"] for c in letters)
+    rest = " ".join("cdefghijklmn")
+    rows = [(1, f"{one} {rest}", ""), (2, f"{other} {rest}", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert [r.kept for r in near_duplicates(docs).collect()] == [True, True]
+    assert [r.n_removed for r in remove_repeated_windows(docs).collect()] == [0, 0]
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c d e f", ""), (5, "a b c d e f", ""), (None, "a b c d e f", ""), (2, "a b c d e f", None)]
     found = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
