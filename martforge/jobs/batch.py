@@ -2,8 +2,8 @@
 their single operators, audits and reports.
 
 Every job takes a Spark session and the folder holding the source tables and
-returns a DataFrame; jobs that write tables put them in a fresh folder under
-the session's checkpoint folder and return counts read back from the files.
+returns a DataFrame; jobs that write tables replace those of a store in the
+cluster's shared folder and return counts of the stored rows.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from martforge.operators.keys import (
     upsert_latest,
 )
 from martforge.plans import analytics, audit, marts, star as starplan
-from martforge.runtime import run_parallel, stored, work_dir
+from martforge.runtime import stored
 from martforge.schemas import COUNTRY_ROLES, RAW_ORDER
 from martforge.sources.tables import read_raw, read_raw_second
+from martforge.store import table_store
 
 # --------------------------------------------------------------------------
 # Shared builders
@@ -40,29 +41,14 @@ def federated_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def write_tables(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    name: str,
-    stages: list[list[str]] | None = None,
-    out: str | None = None,
+    spark: SparkSession, tables: dict[str, DataFrame], name: str, stages: list[list[str]] | None = None
 ) -> DataFrame:
-    """Write tables as a full refresh and count the written rows.
+    """Replace tables of the store `name` and count the stored rows.
 
     `stages` orders the writes (for example lookups before the dimensions
     that refer to them); tables within a stage are written concurrently.
     """
-    out = out or work_dir(spark, name)
-    stages = stages or [list(tables)]
-
-    def write(table: str):
-        path = f"{out}/{table}"
-        tables[table].write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    written = {}
-    for stage in stages:
-        written.update(run_parallel({t: (lambda t=t: write(t)) for t in stage}))
-    return audit.table_counts({t: written[t] for t in tables})
+    return audit.table_counts(table_store(spark, name).replace(tables, stages))
 
 
 # --------------------------------------------------------------------------
@@ -475,10 +461,8 @@ def federated_star_batch(spark: SparkSession, base_dir: str) -> DataFrame:
         ["dim_product"],
         ["fact_sales"],
     ]
-    out = work_dir(spark, "federated")
-    counts = write_tables(spark, tables, "federated", stages, out=out)
-    stored = {t: spark.read.parquet(f"{out}/{t}") for t in tables}
-    return counts.unionByName(write_tables(spark, topn_reports(stored), "federated-reports"))
+    stored_star = table_store(spark, "federated").replace(tables, stages)
+    return audit.table_counts(stored_star).unionByName(write_tables(spark, topn_reports(stored_star), "federated-reports"))
 
 
 # --------------------------------------------------------------------------

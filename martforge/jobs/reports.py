@@ -14,6 +14,7 @@ from martforge.plans.audit import table_counts
 from martforge.runtime import work_dir
 from martforge.schemas import MART_SINKS
 from martforge.sources.tables import read_raw
+from martforge.store import table_store
 
 # --------------------------------------------------------------------------
 # Ranked marts (batch star)
@@ -57,21 +58,15 @@ def ranked_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the star once, compute the six ranked marts, null-fill and write
     each as a full refresh; report each mart's written row count."""
     built = batch_star(spark, base_dir)
-    star = {t: built[t] for t in STAR_TABLES}
-    out = work_dir(spark, "star")
-    write_tables(spark, star, "star", out=out)
-    stored = {t: spark.read.parquet(f"{out}/{t}") for t in star}
-    built = marts.ranked_marts(stored)
-    counts = write_tables(spark, {name: null_fill(df) for name, df in built.items()}, "ranked-marts")
+    star = table_store(spark, "star").replace({t: built[t] for t in STAR_TABLES})
+    marts_built = {name: null_fill(df) for name, df in marts.ranked_marts(star).items()}
+    counts = write_tables(spark, marts_built, "ranked-marts")
     return counts.select(F.col("table_name").alias("mart_name"), "row_count")
 
 
-def _written_marts(spark: SparkSession, base_dir: str, name: str) -> dict[str, DataFrame]:
-    """The six ranked marts, written once and read back for the sink shapes."""
-    built = marts.ranked_marts(batch_star(spark, base_dir))
-    out = work_dir(spark, name)
-    write_tables(spark, built, name, out=out)
-    return {mart: spark.read.parquet(f"{out}/{mart}") for mart in built}
+def _written_marts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The six ranked marts, stored once for the sink shapes."""
+    return table_store(spark, "marts").replace(marts.ranked_marts(batch_star(spark, base_dir)))
 
 
 def sink_nullfilled_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,31 +85,30 @@ def decimal_to_double_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mart_to_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ranked mart as a document collection, replacing the collection."""
-    docs = sinks.all_documents(_written_marts(spark, base_dir, "documents"))
-    path = work_dir(spark, "collections")
-    docs.write.mode("overwrite").partitionBy("collection").json(path)
-    return spark.read.json(path).select("collection", "document")
+    written = _written_marts(spark, base_dir)
+    stored = table_store(spark, "documents").replace({name: sinks.documents(df, name) for name, df in written.items()})
+    return sinks.union(stored.values())
 
 
 def mart_to_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ranked mart as labelled nodes; the label's old nodes are replaced."""
-    nodes = sinks.all_nodes(_written_marts(spark, base_dir, "nodes"))
-    path = work_dir(spark, "graph-nodes")
-    nodes.write.mode("overwrite").partitionBy("label").parquet(path)
-    return spark.read.parquet(path).select("label", "properties")
+    labels = {MART_SINKS[name]["label"]: df for name, df in _written_marts(spark, base_dir).items()}
+    return sinks.union(table_store(spark, "nodes").replace({label: sinks.nodes(df, label) for label, df in labels.items()}).values())
 
 
 def _kv_store(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    written = _written_marts(spark, base_dir, "kv")
-    return sinks.all_kv_hashes(written), sinks.all_rank_indexes(written)
+    written = _written_marts(spark, base_dir)
+    return sinks.refresh_keys(table_store(spark, "key-values"), sinks.all_kv_hashes(written), sinks.all_rank_indexes(written))
 
 
 def mart_to_kv_hash(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ranked mart as key-value hashes; hashes without a row any more are deleted."""
     hashes, _ = _kv_store(spark, base_dir)
     return hashes
 
 
 def mart_rank_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rank index of each mart, holding the members of today's marts only."""
     _, index = _kv_store(spark, base_dir)
     return index
 
@@ -177,7 +171,7 @@ def mart_sinks_export(spark: SparkSession, base_dir: str) -> DataFrame:
     document collections, labelled nodes, and key-value hashes with their
     rank index.
     """
-    written = _written_marts(spark, base_dir, "export")
+    written = _written_marts(spark, base_dir)
     out = work_dir(spark, "sinks")
     outputs: dict[str, DataFrame] = {}
     for name, df in written.items():
