@@ -21,11 +21,11 @@ from martforge.operators.keys import (
     name_lookup,
     upsert_latest,
 )
-from martforge.plans import analytics, audit, marts, star as starplan
-from martforge.runtime import stored
+from martforge.plans import analytics, audit, customers, marts, running_totals, star as starplan
+from martforge.runtime import stored, work_dir
 from martforge.schemas import COUNTRY_ROLES, RAW_ORDER
 from martforge.sources.tables import read_raw, read_raw_second
-from martforge.store import table_store
+from martforge.store import Store, table_store
 
 # --------------------------------------------------------------------------
 # Shared builders
@@ -415,25 +415,32 @@ STAR_TABLES = [
 ]
 
 
-def star_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+def stored_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Replace the stored star of the main source. Its fact rows carry their export file, by which they can be withdrawn."""
     s = batch_star(spark, base_dir)
-    stages = [STAR_TABLES[:3], STAR_TABLES[3:8], STAR_TABLES[8:]]
-    return write_tables(spark, {t: s[t] for t in STAR_TABLES}, "star", stages)
+    tables = {t: s[t] for t in STAR_TABLES}
+    tables["fact_sales"] = starplan.fact_sales(read_raw(spark, base_dir), s["dim_store"], keep=["source_file"])
+    return table_store(spark, "star").replace(tables, [STAR_TABLES[:3], STAR_TABLES[3:8], STAR_TABLES[8:]])
 
 
-def snowflake_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+def star_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.table_counts(stored_star(spark, base_dir))
+
+
+def _stored_snowflake(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     s = starplan.snowflake_star(read_raw(spark, base_dir))
-    order = list(starplan.SNOWFLAKE_LOOKUPS) + [
-        "dim_customer",
-        "dim_seller",
-        "dim_supplier",
-        "dim_product",
-        "dim_store",
-        "fact_sales",
-    ]
     lookups = list(starplan.SNOWFLAKE_LOOKUPS)
-    stages = [lookups, ["dim_customer", "dim_seller", "dim_supplier", "dim_store"], ["dim_product"], ["fact_sales"]]
-    return write_tables(spark, {t: s[t] for t in order}, "snowflake", stages)
+    dimensions = ["dim_customer", "dim_seller", "dim_supplier", "dim_store"]
+    stages = [lookups, dimensions, ["dim_product"], ["fact_sales"]]
+    return table_store(spark, "snowflake").replace({t: s[t] for stage in stages for t in stage}, stages)
+
+
+def snowflake_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.table_counts(_stored_snowflake(spark, base_dir))
+
+
+def snowflake_sales_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    return starplan.sales_view(_stored_snowflake(spark, base_dir))
 
 
 def federated_star_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -561,3 +568,26 @@ def rating_sales_corr(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_and_worst_rated(spark: SparkSession, base_dir: str) -> DataFrame:
     s = batch_star(spark, base_dir)
     return analytics.best_and_worst_rated(marts._shared(s, "product_full", marts.product_full))
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.segments(read_raw(spark, base_dir))
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.retention(customers.dated_sales(read_raw(spark, base_dir), read_raw_second(spark, base_dir)))
+
+
+def sales_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.seasonality(customers.dated_sales(read_raw(spark, base_dir), read_raw_second(spark, base_dir)))
+
+
+def dimension_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.conflicts(read_raw(spark, base_dir))
+
+
+def reports_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals of the main system's sales, and what adding the second system's changes in them."""
+    store = Store(spark, work_dir(spark, "running-totals"))
+    running_totals.add_batch(store, read_raw(spark, base_dir), "main")
+    return running_totals.add_batch(store, read_raw_second(spark, base_dir), "second")

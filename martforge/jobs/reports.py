@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.clean import decimals_as_double, null_fill
-from martforge.jobs.batch import STAR_TABLES, batch_star, federated_star, write_tables
-from martforge.plans import marts, sinks, topn
+from martforge.jobs.batch import batch_star, federated_star, stored_star, write_tables
+from martforge.plans import marts, sinks, topn, withdrawal
 from martforge.plans import star as starplan
 from martforge.plans.audit import table_counts
-from martforge.runtime import work_dir
+from martforge.runtime import stored, work_dir
 from martforge.schemas import MART_SINKS
 from martforge.sources.tables import read_raw
 from martforge.store import table_store
@@ -57,9 +57,7 @@ def mart_quality_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the star once, compute the six ranked marts, null-fill and write
     each as a full refresh; report each mart's written row count."""
-    built = batch_star(spark, base_dir)
-    star = table_store(spark, "star").replace({t: built[t] for t in STAR_TABLES})
-    marts_built = {name: null_fill(df) for name, df in marts.ranked_marts(star).items()}
+    marts_built = {name: null_fill(df) for name, df in marts.ranked_marts(stored_star(spark, base_dir)).items()}
     counts = write_tables(spark, marts_built, "ranked-marts")
     return counts.select(F.col("table_name").alias("mart_name"), "row_count")
 
@@ -113,6 +111,26 @@ def mart_rank_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return index
 
 
+def _refresh_reports(spark: SparkSession, star: dict[str, DataFrame]) -> None:
+    """Replace the stored ranked marts by those of `star`, and their key-value hashes and rank indexes."""
+    written = table_store(spark, "marts").replace(marts.ranked_marts(star))
+    sinks.refresh_keys(table_store(spark, "key-values"), sinks.all_kv_hashes(written), sinks.all_rank_indexes(written))
+
+
+def withdraw_source_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take the later half of the export files back out of the stored star and of all reports built on it.
+
+    Returns each star table's rows before, removed and after.
+    """
+    _refresh_reports(spark, stored_star(spark, base_dir))
+    raw = read_raw(spark, base_dir)
+    tables = withdrawal.withdraw(table_store(spark, "star"), raw, stored(withdrawal.later_half(raw), "withdrawn-files"))
+    _refresh_reports(spark, {table: after for table, (_, after) in tables.items()})
+    before, after = (table_counts({t: both[k] for t, both in tables.items()}) for k in (0, 1))
+    counts = before.withColumnRenamed("row_count", "rows_before").join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+    return counts.select("table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after")
+
+
 def rank_index_range(spark: SparkSession, base_dir: str) -> DataFrame:
     _, index = _kv_store(spark, base_dir)
     return sinks.index_range(index, 5)
@@ -124,24 +142,26 @@ def kv_prefix_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.prefix_scan(keys, MART_SINKS["report_product_sales"]["prefix"])
 
 
-def layout_partition_clustered(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product mart stored per category, ordered by rank inside each category."""
+def _clustered_mart(spark: SparkSession, base_dir: str, most: int | None = None) -> DataFrame:
+    """The product mart stored by category and rank, with each row's place in its category; the first `most` only."""
     mart = null_fill(mart_product_ranked(spark, base_dir))
     path = work_dir(spark, "product-mart-by-category")
     order = ["rank_by_sales", "product_id"]
     sinks.write_clustered(mart, path, "category_name", order)
-    stored = spark.read.parquet(path).withColumn(
-        "category_name", F.coalesce(F.col("category_name").cast("string"), F.lit(""))
-    )
-    return sinks.clustered_positions(stored, "category_name", order).select(
+    rows = spark.read.parquet(path).withColumn("category_name", F.coalesce(F.col("category_name").cast("string"), F.lit("")))
+    return sinks.clustered_positions(rows, "category_name", order, most)
+
+
+def layout_partition_clustered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product mart stored per category, ordered by rank inside each category."""
+    return _clustered_mart(spark, base_dir).select(
         "category_name", "position", "rank_by_sales", "product_id", "total_quantity_sold"
     )
 
 
 def partition_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best five sellers of each category, read from the per-category layout."""
-    layout = layout_partition_clustered(spark, base_dir)
-    return layout.where(F.col("position") < 5).select(
+    return _clustered_mart(spark, base_dir, 5).select(
         "category_name", "rank_by_sales", "product_id", "total_quantity_sold"
     )
 
@@ -231,7 +251,4 @@ def layout_sorted_table(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_dir(spark, "monthly-report")
     order = ["sale_year", "sale_month"]
     sinks.write_sorted(report, path, order)
-    stored = spark.read.parquet(path)
-    return sinks.clustered_positions(stored.withColumn("_all", F.lit(0)), "_all", order).select(
-        F.col("position").cast("long").alias("position"), "sale_year", "sale_month", "total_revenue"
-    )
+    return sinks.stored_positions(spark.read.parquet(path)).select("position", "sale_year", "sale_month", "total_revenue")

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.plans.audit import table_counts
 from martforge.runtime import work_dir
 from martforge.sources.tables import read_raw, read_topic_log
-from martforge.streaming import star_stream, topic
+from martforge.store import Store, table_store
+from martforge.streaming import history, live_totals, star_stream, topic
 
 # Number of landed files, i.e. micro-batches, a topic log is replayed in.
 REPLAY_BATCHES = 2
@@ -26,7 +28,9 @@ RESUME_BATCHES = 4
 
 
 def stream_json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topic.decoded_fields(read_topic_log(spark, base_dir)).select(
+    """Fields of all decodable messages, stored beside the messages that are not."""
+    log = read_topic_log(spark, base_dir)
+    decoded = topic.decoded_fields(log).select(
         "kafka_partition",
         "kafka_offset",
         "global_sale_id",
@@ -36,6 +40,8 @@ def stream_json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
         "customer_country",
         "sale_date",
     )
+    rejects = log.where(~F.coalesce(topic.is_json_object(F.col("value")), F.lit(False)))
+    return table_store(spark, "decoded-messages").replace({"messages": decoded, "rejects": rejects})["messages"]
 
 
 def stream_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,8 +227,11 @@ def stream_resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
 
         try:
             star_stream.run_star_stream(source, resumed, checkpoint, after_write=stop_here)
-        except Exception:  # the stop surfaces as a failed streaming query
-            pass
+        except StreamingQueryException as failure:
+            if _Stop.__name__ not in str(failure):
+                raise
+        else:
+            raise RuntimeError(f"the job ran past batch {stop_batch} without a stop")
     star_stream.run_star_stream(source, resumed, checkpoint)
 
     rows = [
@@ -246,8 +255,8 @@ def stream_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     measures = []
     for name in star_stream.TABLE_NAMES:
         columns = star_stream.TABLE_BY_NAME[name].columns
-        snapshot = star_stream.compact(spark, out, name, f"{out}/_snapshots/{name}").select(*columns)
-        current = star_stream.current_table(spark, out, name)
+        current = star_stream.current_table(spark, out, name)  # from all batches, as there is no snapshot yet
+        snapshot = star_stream.compact(spark, out, name).select(*columns)
         mismatched = snapshot.exceptAll(current).unionByName(current.exceptAll(snapshot))
         for measure, df in (
             ("changelog_rows", spark.read.parquet(f"{out}/{name}")),
@@ -266,3 +275,19 @@ def stream_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
             for m in ("changelog_rows", "snapshot_rows", "mismatched_rows")
         ]
     )
+
+
+def stream_reports_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales totals by month, product and store, corrected batch by batch while the topic is read."""
+    source = topic.read_topic_files(spark, replay_topic(spark, base_dir), files_per_batch=1)
+    out = work_dir(spark, "live-reports")
+    fact = [star_stream.TABLE_BY_NAME["fact_sales"]]
+    star_stream.run_star_stream(
+        source, out, out + "/_checkpoint", tables=fact, after_batch=lambda batch: live_totals.update_totals(spark, out, batch)
+    )
+    return live_totals.current_totals(spark, out)
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of each customer's contact data with their periods of validity."""
+    return history.extend_history(Store(spark, work_dir(spark, "customer-history")), read_topic_log(spark, base_dir))

@@ -18,7 +18,7 @@ numbering and the storing of lookups run Spark jobs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -192,8 +192,8 @@ def _fact_columns(with_store: bool) -> list:
     return ids + store + [parse_mdy("sale_date").alias("sale_date"), "sale_quantity", "sale_total_price"]
 
 
-def fact_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
-    """One fact row per raw row; the store matches on name and null-safe city."""
+def fact_sales(raw: DataFrame, stores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One fact row per raw row; the store matches on name and null-safe city. `keep`: further raw columns."""
     keyed = resolve_id(
         raw,
         stores,
@@ -202,7 +202,7 @@ def fact_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
         "store_id",
         null_safe=["store_city"],
     )
-    return keyed.select(*_fact_columns(with_store=True))
+    return keyed.select(*_fact_columns(with_store=True), *keep)
 
 
 def fact_measures(raw: DataFrame) -> DataFrame:
@@ -288,6 +288,8 @@ def snowflake_star(raw: DataFrame) -> dict[str, DataFrame]:
         CUSTOMER_ATTRS + ["customer_country"],
     ).withColumnRenamed("sale_customer_id", "customer_id")
     customers = _country_id(customers, countries, "customer_country")
+    customers = resolve_id(customers, lookups["dim_pet_type"], [("customer_pet_type", "pet_type_name")], "pet_type_id", "pet_type_id")
+    customers = resolve_id(customers, lookups["dim_pet_breed"], [("customer_pet_breed", "breed_name")], "breed_id", "breed_id")
     sellers = first_per_key(
         raw.where(F.col("sale_seller_id").isNotNull()),
         ["sale_seller_id"],
@@ -347,6 +349,27 @@ def snowflake_fact(raw: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def sales_view(star: dict[str, DataFrame]) -> DataFrame:
+    """Every sale of the stored snowflake with the names behind its ids. An id that is null or unknown gives nulls."""
+
+    def named(df: DataFrame, lookup: str, out: str) -> DataFrame:
+        _, id_col, name_col = SNOWFLAKE_LOOKUPS[lookup]
+        return df.join(star[lookup].select(id_col, F.col(name_col).alias(out)), id_col, "left")
+
+    customers = named(star["dim_customer"].select("customer_id", "country_id", "pet_type_id", "breed_id"), "dim_country", "customer_country")
+    customers = named(named(customers, "dim_pet_type", "pet_type"), "dim_pet_breed", "breed").drop("country_id")
+    products = star["dim_product"].select("product_id", "category_id", "pet_category_id", "brand_id", "material_id", "supplier_id")
+    for lookup, out in (("dim_category", "category"), ("dim_pet_category", "pet_category_name"), ("dim_brand", "brand"), ("dim_material", "material")):
+        products = named(products, lookup, out)
+    suppliers = named(star["dim_supplier"].select("supplier_id", "supplier_name", "country_id"), "dim_country", "supplier_country").drop("country_id")
+    stores = named(star["dim_store"].select("store_id", "store_name", "country_id"), "dim_country", "store_country").drop("country_id")
+    sales = star["fact_sales"].join(customers, "customer_id", "left").join(products.join(suppliers, "supplier_id", "left"), "product_id", "left")
+    return sales.join(stores, "store_id", "left").select(
+        "source_id", "customer_id", "customer_country", "pet_type", "breed", "product_id", "category", F.col("pet_category_name").alias("pet_category"), "brand", "material",
+        "supplier_name", "supplier_country", "store_name", "store_country", "sale_date", "sale_quantity", "sale_total_price",
+    )
+
+
 # --------------------------------------------------------------------------
 # Federated build over both source systems
 # --------------------------------------------------------------------------

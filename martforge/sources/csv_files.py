@@ -1,6 +1,6 @@
 """CSV export files of sale lines: typed load with quarantine, and CSV write.
 
-Files have a header line naming the 50 source columns, ',' separators, '"'
+Files have a header line naming the 50 source columns in any order, ',' separators, '"'
 quotes with doubled quotes inside, and quoted fields may span lines.  The
 schema is declared, never inferred: every field is read as text, records
 with the wrong number of fields go to a quarantine, and text is then typed
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martforge.functions.clean import blank_to_null, parse_number
+from martforge.runtime import stored
 from martforge.schemas import RAW_SCHEMA, SOURCE_FIELDS
 
 CORRUPT = "_corrupt_record"
@@ -35,7 +36,7 @@ CSV_OPTIONS = {
 
 
 def read_csv_text(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
-    """All records of the CSV files under `path` as text, with their file name.
+    """All records of the CSV files under `path` as text by position, headers included, with their file name.
 
     `file_column` names a partition column that holds the source file name;
     without it the name of the file read is used.
@@ -45,7 +46,7 @@ def read_csv_text(spark: SparkSession, path: str, file_column: str | None = None
         schema = StructType(TEXT_SCHEMA.fields + [StructField(file_column, StringType(), True)])
     df = (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_OPTIONS | {"header": "false"})
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)
@@ -54,6 +55,22 @@ def read_csv_text(spark: SparkSession, path: str, file_column: str | None = None
     return df.withColumn("source_file", source)
 
 
+def by_header(text: DataFrame) -> DataFrame:
+    """Records under the names that their file's header gives to their fields; headers themselves go.
+
+    A header is a record of all column names in any order. Only files with an
+    order of their own need a row in the table of orders.
+    """
+    names = [name for name, _ in SOURCE_FIELDS]
+    fields = F.array(F.regexp_replace(names[0], "^\ufeff", ""), *names[1:])
+    texts = lambda values: F.array(*map(F.lit, values))
+    header = F.coalesce(F.col(CORRUPT).isNull() & (F.array_sort(fields) == texts(sorted(names))), F.lit(False))
+    orders = text.where(header & (fields != texts(names))).groupBy("source_file").agg(F.first(fields).alias("_order"))
+    rows = text.where(~header).join(orders, "source_file", "left")
+    named = lambda name: F.when(F.col("_order").isNull(), F.col(name)).otherwise(F.get(F.array(*names), F.array_position("_order", F.lit(name)).cast("int") - 1))
+    return rows.select(*[named(name).alias(name) for name in names], CORRUPT, "source_file")
+
+
 def type_records(text: DataFrame) -> DataFrame:
     """Typed raw rows from text records; '' and unconvertible values are null."""
     cols = []
@@ -69,7 +86,7 @@ def load_csv_files(
     spark: SparkSession, path: str, file_column: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined records) of the CSV files under `path`."""
-    text = read_csv_text(spark, path, file_column).cache()
+    text = by_header(stored(read_csv_text(spark, path, file_column), "csv-records"))
     good = type_records(text.where(F.col(CORRUPT).isNull()))
     quarantine = text.where(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("record"))
     return good, quarantine

@@ -113,14 +113,10 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
-def counted_messages(messages: DataFrame) -> DataFrame:
-    """Typed fields of the messages that count: decodable, integer sale key."""
-    c = classify(messages).where(F.col("reason").isNull())
-    fields = c.select(
-        *[x for x in messages.columns if x != "value"],
-        *[F.col(f"msg.{f.name}").alias(f.name) for f in MESSAGE_SCHEMA.fields],
-    )
-    return typed(fields)
+def typed_messages(messages: DataFrame) -> DataFrame:
+    """All messages decoded once: their columns but the value, `reason` (null if they count) and typed fields."""
+    fields = [F.col(f"msg.{f.name}").alias(f.name) for f in MESSAGE_SCHEMA.fields]
+    return typed(classify(messages).select(*[c for c in messages.columns if c != "value"], "reason", *fields))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

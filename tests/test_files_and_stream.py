@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from martforge.plans import sinks
 from martforge.schemas import SOURCE_COLUMNS
 from martforge.sources import csv_files
 from martforge.streaming import star_stream, topic
@@ -44,6 +45,27 @@ def test_csv_load_quarantines_short_records_and_keeps_quoted_breaks(spark):
     assert quarantine.count() == 1
 
 
+def test_columns_follow_the_header_of_their_file(spark):
+    # Made-up export lines: one file has its columns in reverse order.
+    values = {"id": "7", "customer_email": "a@example.test", "supplier_country": "Peru", "sale_quantity": "3"}
+    header, record = ",".join(SOURCE_COLUMNS), _record(values)
+    turned = lambda line: ",".join(reversed(line.split(",")))
+    lines = [("a.csv", 1, header), ("a.csv", 2, record), ("b.csv", 1, turned(header)), ("b.csv", 2, turned(record))]
+    target = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "files")
+    csv_files.write_lines_as_files(spark.createDataFrame(lines, "file_name string, line_no int, line string"), target)
+    rows, quarantine = csv_files.load_csv_files(spark, target, file_column="file_name")
+    got = [(r.source_file, r.id, r.customer_email, r.supplier_country, r.sale_quantity) for r in rows.orderBy("source_file").collect()]
+    assert got == [("a.csv", 7, "a@example.test", "Peru", 3), ("b.csv", 7, "a@example.test", "Peru", 3)]
+    assert quarantine.count() == 0
+
+
+def test_stored_order_is_read_from_the_files(spark, tmp_path):
+    rows = spark.createDataFrame([(3,), (1,), (2,)], "v int").coalesce(1)
+    rows.write.parquet(str(tmp_path / "unsorted"))
+    placed = sinks.stored_positions(spark.read.parquet(str(tmp_path / "unsorted"))).collect()
+    assert sorted((r.position, r.v) for r in placed) == [(0, 3), (1, 1), (2, 2)]
+
+
 def test_quarantine_report_counts_per_file_and_field_counts(spark):
     # Made-up export lines: good records (one with a quoted comma and a quoted
     # line break), a record cut to three fields, one with a field too many,
@@ -119,10 +141,10 @@ def test_compacted_snapshot_reads_like_the_changelog(spark):
     star_stream.upsert_batch(later, 1, out)
     for name in star_stream.TABLE_NAMES:
         columns = list(star_stream.TABLE_BY_NAME[name].columns)
-        snapshot = star_stream.compact(spark, out, name, os.path.join(out, "_snapshots", name)).select(*columns)
+        snapshot = star_stream.compact(spark, out, name).select(*columns)
         current = star_stream.current_table(spark, out, name)
         assert sorted(snapshot.collect()) == sorted(current.collect()), name
-    customers = star_stream.compact(spark, out, "dim_customer", os.path.join(out, "_snap_again"))
+    customers = star_stream.compact(spark, out, "dim_customer")
     assert sorted((r.customer_id, r.country) for r in customers.collect()) == [(7, "Peru"), (8, "Chile")]
 
 
