@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType
 
 from martforge.functions.clean import parse_mdy
 from martforge.operators.keys import asc_key, dense_row_number, desc_key
-from martforge.plans.marts import Star, _shared, customer_full, fact_with_products, store_full, supplier_full
+from martforge.plans.marts import Star, _shared, customer_full, fact_with_products, store_full, storeless_sales, supplier_full
 from martforge.runtime import stored
 
 
@@ -128,7 +128,7 @@ def rank_asc_desc(products: DataFrame) -> DataFrame:
 
 def customers_by_country(star: Star) -> DataFrame:
     customers = _shared(star, "customer_full", customer_full).select("customer_id", "country_name")
-    f = star["fact_sales"].join(customers, "customer_id", "left")
+    f = storeless_sales(star).join(customers, "customer_id", "left")
     return f.groupBy("country_name").agg(
         F.countDistinct("customer_id").alias("customers"),
         F.count(F.lit(1)).alias("sales"),
@@ -163,7 +163,7 @@ def fact_two_hop_supplier(star: Star) -> DataFrame:
         "supplier_id", "supplier_name", "supplier_city", "country_name"
     )
     return (
-        star["fact_sales"]
+        storeless_sales(star)
         .join(products, "product_id", "left")
         .join(suppliers, "supplier_id", "left")
         .select(

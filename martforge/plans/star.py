@@ -239,6 +239,7 @@ def batch_star(raw: DataFrame) -> Tables:
             "dim_store": lambda s: stored(dim_store(raw, s["dim_country"]), "stores"),
             "dim_supplier": lambda s: stored(dim_supplier(raw, s["dim_country"]), "suppliers"),
             "fact_sales": lambda s: fact_sales(raw, s["dim_store"]),
+            "fact_measures": lambda s: fact_measures(raw),
         }
     )
 
