@@ -1,11 +1,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from martforge.llm import repeated_passages
-from martforge.llm.repeated_passages import cut_repeated_passages
-from martforge.llm.repeated_windows import Rule, first_windows, later_windows, remove_repeated_windows
+from martforge.llm.repeated_passages import cut_repeated_passages, first_suffixes
+from martforge.llm.repeated_windows import Rule, remove_repeated_windows
 from tests.llm.plain import word_list
 
 SCHEMA = "doc_id long, text string, share string, removed string"
@@ -97,14 +98,14 @@ def test_frequent_passage_in_many_surroundings_is_spread(spark, monkeypatch):
     passage = " ".join(f"often{k}" for k in range(50))
     own = lambda k, side: " ".join(f"{side}{k}x{i}" for i in range(30))
     rows = [(k, f"{own(k, 'l')} {passage} {own(k, 'r')}", "", "") for k in range(400)]
+    sent, frequent = Counter(), Counter()
     asked = []
-    monkeypatch.setattr(repeated_passages, "later_windows", lambda *given: asked.append(given) or later_windows(*given))
+    monkeypatch.setattr(repeated_passages, "first_suffixes", lambda *given: asked.append(first_suffixes(*given)) or asked[0])
     cut_repeated_passages(spark.createDataFrame(rows, SCHEMA).coalesce(1), repeated_passages.Rule(share_bytes=20_000))
-    sent, frequent = Counter(), Counter()
-    for row in first_windows(*asked[0]).collect():
-        keys = [row["keys"][i : i + 8] for i in range(0, len(row["keys"]), 8)]
-        sent[row.bucket] += len(keys)
-        frequent.update(keys)
+    for row in asked[0].where("suffixes is not null").collect():
+        suffixes = np.frombuffer(row.suffixes, repeated_passages.SUFFIX)
+        sent[row.part] += len(suffixes)
+        frequent.update((int(s["after"]), int(s["before"])) for s in suffixes)
     assert max(frequent.values()) == 1
     assert max(sent.values()) < sum(sent.values()) / 4
 
