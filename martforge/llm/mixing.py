@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.words import WORD, word_count
+from martforge.runtime import stored
 
 #: A source's keys are summed in so many ranges.
 RANGES = 4096
@@ -74,7 +75,8 @@ def _key():
 
 def _cut(docs: DataFrame, weights: tuple[int, ...], epochs: int) -> DataFrame:
     """Each row as the struct `doc`, with its source's cut beside it and what it gives."""
-    ends = cuts(docs, weights, epochs).withColumnRenamed("source", "of")
+    # Spark knows a stored table's size: with few sources it is broadcast, and the texts stay where they are.
+    ends = stored(cuts(docs, weights, epochs), "source-cuts").withColumnRenamed("source", "of")
     rows = docs.select(F.struct("*").alias("doc"), F.col("source").alias("from"), _key(), word_count().alias("size"))
     rows = rows.join(ends, F.col("from").eqNullSafe(F.col("of"))).drop("of", "from")
     # Keys are ordered as unsigned numbers, as their ranges are.
