@@ -22,9 +22,10 @@ from martforge.operators.keys import (
     upsert_latest,
 )
 from martforge.plans import analytics, audit, customers, marts, running_totals, star as starplan
+from martforge.plans.batch_load import load_batch
 from martforge.runtime import stored, work_dir
 from martforge.schemas import COUNTRY_ROLES, RAW_ORDER
-from martforge.sources.tables import read_raw, read_raw_second
+from martforge.sources.tables import conform_raw, read_raw, read_raw_second
 from martforge.store import Store, table_store
 
 # --------------------------------------------------------------------------
@@ -357,45 +358,26 @@ def upsert_latest_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_latest(target, batch, ["customer_id"], "seq", values)
 
 
-def incremental_dim_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keys a second-system batch adds to the existing snowflake star.
+#: Key of each table that a new batch extends, by which added rows are listed.
+LOADED_KEYS = {
+    "dim_country": "country_name",
+    "dim_brand": "brand_name",
+    "dim_category": "category_name",
+    "dim_customer": "customer_id",
+    "dim_seller": "seller_id",
+    "dim_product": "product_id",
+    "dim_store": "store_name",
+    "dim_supplier": "supplier_name",
+    "fact_sales": "sale_id",
+}
 
-    Existing rows never change; unseen lookup names, ids and store or supplier
-    names are added, and every batch row is appended to the fact with a new
-    running sale id after the existing ones.
-    """
-    raw = read_raw(spark, base_dir)
-    batch = read_raw_second(spark, base_dir)
-    frames = []
-
-    def added(table: str, old: DataFrame, new: DataFrame) -> None:
-        fresh = new.distinct().join(old.distinct(), "key", "left_anti")
-        frames.append(fresh.select(F.lit(table).alias("table_name"), "key"))
-
-    def names(df: DataFrame, cols: list[str]) -> DataFrame:
-        return (
-            df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("key"))
-            .where(present("key"))
-        )
-
-    def ids(df: DataFrame, col: str) -> DataFrame:
-        return df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("key"))
-
-    added("dim_country", names(raw, COUNTRY_ROLES), names(batch, COUNTRY_ROLES))
-    added("dim_brand", names(raw, ["product_brand"]), names(batch, ["product_brand"]))
-    added("dim_category", names(raw, ["product_category"]), names(batch, ["product_category"]))
-    added("dim_customer", ids(raw, "sale_customer_id"), ids(batch, "sale_customer_id"))
-    added("dim_seller", ids(raw, "sale_seller_id"), ids(batch, "sale_seller_id"))
-    added("dim_product", ids(raw, "sale_product_id"), ids(batch, "sale_product_id"))
-    added("dim_store", names(raw, ["store_name"]), names(batch, ["store_name"]))
-    added("dim_supplier", names(raw, ["supplier_name"]), names(batch, ["supplier_name"]))
-    existing_facts = raw.count()
-    new_facts = dense_row_number(batch.select("id"), ["id"], out="rn")
-    fact_keys = new_facts.select(
-        F.lit("fact_sales").alias("table_name"),
-        (F.lit(existing_facts) + F.col("rn")).cast("string").alias("key"),
-    )
-    return audit._union(frames + [fact_keys])
+
+def incremental_dim_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the second system's sales into the stored snowflake star of the first, and list the keys added to each table."""
+    _stored_snowflake(spark, base_dir)
+    batch = conform_raw(read_raw_second(spark, base_dir).withColumn("source_file", F.lit(None)))
+    added = load_batch(table_store(spark, "snowflake"), batch)
+    return audit._union([added[table].select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key")) for table, key in LOADED_KEYS.items()])
 
 
 # --------------------------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType, LongType
 from martforge.functions.clean import parse_mdy, present
 from martforge.operators.joins import resolve_id
 from martforge.operators.keys import dense_row_number, first_per_key, name_lookup
-from martforge.runtime import run_parallel, stored
+from martforge.runtime import stored
 from martforge.schemas import (
     COUNTRY_ROLES,
     MAIN_SYSTEM,
@@ -266,70 +266,63 @@ def snowflake_lookups(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _first_by_name(raw: DataFrame, name: str, values: list[str]) -> DataFrame:
+    return first_per_key(raw.where(present(name)), [name], RAW_ORDER, values)
+
+
+def _first_by_id(raw: DataFrame, raw_id: str, id_col: str, values: list[str]) -> DataFrame:
+    return first_per_key(raw.where(F.col(raw_id).isNotNull()), [raw_id], RAW_ORDER, values).withColumnRenamed(raw_id, id_col)
+
+
+def snowflake_customers(raw: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    customers = _first_by_id(raw, "sale_customer_id", "customer_id", CUSTOMER_ATTRS + ["customer_country"])
+    customers = _country_id(customers, star["dim_country"], "customer_country")
+    customers = resolve_id(customers, star["dim_pet_type"], [("customer_pet_type", "pet_type_name")], "pet_type_id", "pet_type_id")
+    return resolve_id(customers, star["dim_pet_breed"], [("customer_pet_breed", "breed_name")], "breed_id", "breed_id")
+
+
+def snowflake_sellers(raw: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    sellers = _first_by_id(raw, "sale_seller_id", "seller_id", SELLER_ATTRS + ["seller_country"])
+    return _country_id(sellers, star["dim_country"], "seller_country")
+
+
+def snowflake_suppliers(raw: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    """Suppliers keyed by non-blank name alone, numbered by name."""
+    first = _first_by_name(raw, "supplier_name", SUPPLIER_ATTRS + ["supplier_city", "supplier_country"])
+    return _country_id(numbered_keys(first, ["supplier_name"], "supplier_id"), star["dim_country"], "supplier_country")
+
+
 def snowflake_store_names(raw: DataFrame) -> DataFrame:
     """Stores keyed by non-blank name alone, numbered by name."""
-    first = first_per_key(
-        raw.where(present("store_name")),
-        ["store_name"],
-        RAW_ORDER,
-        ["store_location", "store_city", "store_state", "store_phone", "store_email", "store_country"],
-    )
+    first = _first_by_name(raw, "store_name", ["store_location", "store_city", "store_state", "store_phone", "store_email", "store_country"])
     return numbered_keys(first, ["store_name"], "store_id")
 
 
+def snowflake_stores(raw: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    return _country_id(snowflake_store_names(raw), star["dim_country"], "store_country")
+
+
+def snowflake_products(raw: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    products = _first_by_id(raw, "sale_product_id", "product_id", PRODUCT_ATTRS + ["product_category", "product_brand", "supplier_name"])
+    products = resolve_id(products, star["dim_category"], [("product_category", "category_name")], "category_id", "category_id")
+    products = resolve_id(products, star["dim_brand"], [("product_brand", "brand_name")], "brand_id", "brand_id")
+    products = resolve_id(products, star["dim_pet_category"], [("pet_category", "pet_category_name")], "pet_category_id", "pet_category_id")
+    products = resolve_id(products, star["dim_material"], [("product_material", "material_name")], "material_id", "material_id")
+    products = resolve_id(products, star["dim_supplier"], [("supplier_name", "supplier_name")], "supplier_id", "supplier_id")
+    return products.withColumns({name: parse_mdy(name) for name in ("product_release_date", "product_expiry_date")})
+
+
 def snowflake_star(raw: DataFrame) -> dict[str, DataFrame]:
     """Seven lookups, five dimensions keyed by non-null ids and names, and a
     fact numbered 1..n in raw order."""
-    lookups = {k: stored(v, "lookup") for k, v in snowflake_lookups(raw).items()}
-    countries = lookups["dim_country"]
-    customers = first_per_key(
-        raw.where(F.col("sale_customer_id").isNotNull()),
-        ["sale_customer_id"],
-        RAW_ORDER,
-        CUSTOMER_ATTRS + ["customer_country"],
-    ).withColumnRenamed("sale_customer_id", "customer_id")
-    customers = _country_id(customers, countries, "customer_country")
-    customers = resolve_id(customers, lookups["dim_pet_type"], [("customer_pet_type", "pet_type_name")], "pet_type_id", "pet_type_id")
-    customers = resolve_id(customers, lookups["dim_pet_breed"], [("customer_pet_breed", "breed_name")], "breed_id", "breed_id")
-    sellers = first_per_key(
-        raw.where(F.col("sale_seller_id").isNotNull()),
-        ["sale_seller_id"],
-        RAW_ORDER,
-        SELLER_ATTRS + ["seller_country"],
-    ).withColumnRenamed("sale_seller_id", "seller_id")
-    sellers = _country_id(sellers, countries, "seller_country")
-    suppliers = first_per_key(
-        raw.where(present("supplier_name")),
-        ["supplier_name"],
-        RAW_ORDER,
-        SUPPLIER_ATTRS + ["supplier_city", "supplier_country"],
-    )
-    suppliers = numbered_keys(suppliers, ["supplier_name"], "supplier_id")
-    suppliers = stored(_country_id(suppliers, countries, "supplier_country"), "lookup")
-    stores = snowflake_store_names(raw)
-    stores = stored(_country_id(stores, countries, "store_country"), "lookup")
-    products = first_per_key(
-        raw.where(F.col("sale_product_id").isNotNull()),
-        ["sale_product_id"],
-        RAW_ORDER,
-        PRODUCT_ATTRS + ["product_category", "product_brand", "supplier_name"],
-    ).withColumnRenamed("sale_product_id", "product_id")
-    products = resolve_id(products, lookups["dim_category"], [("product_category", "category_name")], "category_id", "category_id")
-    products = resolve_id(products, lookups["dim_brand"], [("product_brand", "brand_name")], "brand_id", "brand_id")
-    products = resolve_id(products, lookups["dim_pet_category"], [("pet_category", "pet_category_name")], "pet_category_id", "pet_category_id")
-    products = resolve_id(products, lookups["dim_material"], [("product_material", "material_name")], "material_id", "material_id")
-    products = resolve_id(products, suppliers, [("supplier_name", "supplier_name")], "supplier_id", "supplier_id")
-    products = products.withColumn("product_release_date", parse_mdy("product_release_date")).withColumn(
-        "product_expiry_date", parse_mdy("product_expiry_date")
-    )
-    return {
-        **lookups,
-        "dim_customer": customers,
-        "dim_seller": sellers,
-        "dim_product": products,
-        "dim_store": stores,
-        "dim_supplier": suppliers,
-        "fact_sales": snowflake_fact(raw, stores),
+    star = {k: stored(v, "lookup") for k, v in snowflake_lookups(raw).items()}
+    star["dim_supplier"] = stored(snowflake_suppliers(raw, star), "lookup")
+    star["dim_store"] = stored(snowflake_stores(raw, star), "lookup")
+    return star | {
+        "dim_customer": snowflake_customers(raw, star),
+        "dim_seller": snowflake_sellers(raw, star),
+        "dim_product": snowflake_products(raw, star),
+        "fact_sales": snowflake_fact(raw, star["dim_store"]),
     }
 
 
@@ -438,105 +431,81 @@ def date_dimension(rows: DataFrame) -> DataFrame:
     )
 
 
-def federated_star(raw: DataFrame, raw_second: DataFrame) -> dict[str, DataFrame]:
-    """Star over both systems: lookups, five dimensions, dim_date and the fact."""
-    rows = federated_rows(raw, raw_second)
-    looked = run_parallel(
-        {
-            "countries": lambda: stored(country_lookup(rows), "lookup"),
-            "categories": lambda: stored(category_lookup(rows), "lookup"),
-            "brands": lambda: stored(brand_lookup(rows), "lookup"),
-        }
-    )
-    countries, categories, brands = looked["countries"], looked["categories"], looked["brands"]
-
-    customers = first_per_key(
-        rows.where(F.col("sale_customer_id").isNotNull()),
-        ["sale_customer_id"],
-        FED_ORDER,
-        ["customer_first_name", "customer_last_name", "customer_email", "customer_age", "customer_country", "pet_category"],
-    ).withColumnRenamed("sale_customer_id", "customer_id")
-    customers = _country_id(customers, countries, "customer_country")
-
-    sellers = first_per_key(
-        rows.where(F.col("sale_seller_id").isNotNull()),
-        ["sale_seller_id"],
-        FED_ORDER,
-        ["seller_first_name", "seller_last_name", "seller_email", "seller_country"],
-    ).withColumnRenamed("sale_seller_id", "seller_id")
-    sellers = _country_id(sellers, countries, "seller_country")
-
-    def build_suppliers() -> DataFrame:
-        keys = ["supplier_name", "supplier_city"]
-        picked = first_per_key(
-            rows.where(present("supplier_name")), keys, FED_ORDER, SUPPLIER_ATTRS + ["supplier_country"]
-        )
-        numbered = numbered_keys(picked, keys, "supplier_id")
-        return stored(_country_id(numbered, countries, "supplier_country"), "lookup")
-
-    def build_stores() -> DataFrame:
-        keys = ["store_name", "store_city"]
-        picked = first_per_key(rows, keys, FED_ORDER, STORE_ATTRS + ["store_country"])
-        numbered = numbered_keys(picked, keys, "store_id")
-        return stored(_country_id(numbered, countries, "store_country"), "lookup")
-
-    keyed = run_parallel({"suppliers": build_suppliers, "stores": build_stores})
-    suppliers, stores = keyed["suppliers"], keyed["stores"]
-
-    products = first_per_key(
-        rows.where(F.col("sale_product_id").isNotNull()),
-        ["sale_product_id"],
-        FED_ORDER,
-        [
-            "product_name",
-            "product_category",
-            "product_brand",
-            "product_price",
-            "product_rating",
-            "product_reviews",
-            "product_release_date",
-            "product_expiry_date",
-            "supplier_name",
-            "supplier_city",
-        ],
-    ).withColumnRenamed("sale_product_id", "product_id")
-    products = resolve_id(products, categories, [("product_category", "category_name")], "category_id", "category_id")
-    products = resolve_id(products, brands, [("product_brand", "brand_name")], "brand_id", "brand_id")
-    products = resolve_id(
-        products,
-        suppliers,
-        [("supplier_name", "supplier_name"), ("supplier_city", "supplier_city")],
-        "supplier_id",
-        "supplier_id",
-    )
+def _federated_first(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    return first_per_key(rows, keys, FED_ORDER, values)
 
-    numbered = federated_numbered(rows)
-    fact = resolve_id(
-        numbered,
-        stores,
-        [("store_name", "store_name"), ("store_city", "store_city")],
-        "store_id",
-        "store_id",
-    ).select(
-        "sale_id",
+
+def _federated_customers(rows: DataFrame, s: Tables) -> DataFrame:
+    values = ["customer_first_name", "customer_last_name", "customer_email", "customer_age", "customer_country", "pet_category"]
+    first = _federated_first(rows.where(F.col("sale_customer_id").isNotNull()), ["sale_customer_id"], values)
+    return _country_id(first.withColumnRenamed("sale_customer_id", "customer_id"), s["dim_country"], "customer_country")
+
+
+def _federated_sellers(rows: DataFrame, s: Tables) -> DataFrame:
+    values = ["seller_first_name", "seller_last_name", "seller_email", "seller_country"]
+    first = _federated_first(rows.where(F.col("sale_seller_id").isNotNull()), ["sale_seller_id"], values)
+    return _country_id(first.withColumnRenamed("sale_seller_id", "seller_id"), s["dim_country"], "seller_country")
+
+
+def _federated_suppliers(rows: DataFrame, s: Tables) -> DataFrame:
+    keys = ["supplier_name", "supplier_city"]
+    first = _federated_first(rows.where(present("supplier_name")), keys, SUPPLIER_ATTRS + ["supplier_country"])
+    return _country_id(numbered_keys(first, keys, "supplier_id"), s["dim_country"], "supplier_country")
+
+
+def _federated_stores(rows: DataFrame, s: Tables) -> DataFrame:
+    keys = ["store_name", "store_city"]
+    first = _federated_first(rows, keys, STORE_ATTRS + ["store_country"])
+    return _country_id(numbered_keys(first, keys, "store_id"), s["dim_country"], "store_country")
+
+
+def _federated_products(rows: DataFrame, s: Tables) -> DataFrame:
+    values = [
+        "product_name", "product_category", "product_brand", "product_price", "product_rating", "product_reviews",
+        "product_release_date", "product_expiry_date", "supplier_name", "supplier_city",
+    ]
+    first = _federated_first(rows.where(F.col("sale_product_id").isNotNull()), ["sale_product_id"], values)
+    products = first.withColumnRenamed("sale_product_id", "product_id")
+    products = resolve_id(products, s["dim_category"], [("product_category", "category_name")], "category_id", "category_id")
+    products = resolve_id(products, s["dim_brand"], [("product_brand", "brand_name")], "brand_id", "brand_id")
+    keys = [("supplier_name", "supplier_name"), ("supplier_city", "supplier_city")]
+    return resolve_id(products, s["dim_supplier"], keys, "supplier_id", "supplier_id")
+
+
+def _federated_fact(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.select(
+        *more[:1],
         F.col("sale_customer_id").alias("customer_id"),
         F.col("sale_seller_id").alias("seller_id"),
         F.col("sale_product_id").alias("product_id"),
-        "store_id",
+        *more[1:],
         F.col("sale_date_parsed").alias("sale_date"),
         "sale_quantity",
         "sale_total_price",
         "source_system",
     )
-    return {
-        "dim_country": countries,
-        "dim_category": categories,
-        "dim_brand": brands,
-        "dim_customer": customers,
-        "dim_seller": sellers,
-        "dim_product": products,
-        "dim_supplier": suppliers,
-        "dim_store": stores,
-        "dim_date": date_dimension(rows),
-        "fact_sales": fact,
-    }
+
+
+def federated_star(raw: DataFrame, raw_second: DataFrame) -> Tables:
+    """Star over both systems: lookups, five dimensions, dim_date and the fact.
+
+    `fact_measures` are the fact rows without sale number and store, which need
+    no other table.
+    """
+    rows = federated_rows(raw, raw_second)
+    store_key = [("store_name", "store_name"), ("store_city", "store_city")]
+    return Tables(
+        {
+            "dim_country": lambda s: stored(country_lookup(rows), "countries"),
+            "dim_category": lambda s: stored(category_lookup(rows), "categories"),
+            "dim_brand": lambda s: stored(brand_lookup(rows), "brands"),
+            "dim_customer": lambda s: _federated_customers(rows, s),
+            "dim_seller": lambda s: _federated_sellers(rows, s),
+            "dim_supplier": lambda s: stored(_federated_suppliers(rows, s), "suppliers"),
+            "dim_store": lambda s: stored(_federated_stores(rows, s), "stores"),
+            "dim_product": lambda s: _federated_products(rows, s),
+            "dim_date": lambda s: date_dimension(rows),
+            "fact_measures": lambda s: _federated_fact(rows),
+            "fact_sales": lambda s: _federated_fact(resolve_id(federated_numbered(rows), s["dim_store"], store_key, "store_id", "store_id"), "sale_id", "store_id"),
+        }
+    )

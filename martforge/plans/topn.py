@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
+from martforge.plans.marts import storeless_sales
 from martforge.runtime import stored
 
 Star = dict[str, DataFrame]
@@ -36,7 +37,7 @@ def mart_product_topn(star: Star, n: int = 10) -> DataFrame:
         .select("product_id", "product_name", "category", "product_rating", "product_reviews"),
         "lookup",
     )
-    f = star["fact_sales"].join(products, "product_id", "inner")
+    f = storeless_sales(star).join(products, "product_id", "inner")
     g = f.groupBy("product_name", "category").agg(
         F.sum("sale_total_price").alias("total_revenue"),
         F.sum("sale_quantity").cast(IntegerType()).alias("total_quantity_sold"),
@@ -61,7 +62,7 @@ def mart_customer_topn(star: Star, n: int = 10) -> DataFrame:
         .select("customer_id", "customer_first_name", "customer_last_name", "country"),
         "lookup",
     )
-    f = star["fact_sales"].join(customers, "customer_id", "inner")
+    f = storeless_sales(star).join(customers, "customer_id", "inner")
     g = f.groupBy("customer_first_name", "customer_last_name", "country").agg(
         F.sum("sale_total_price").alias("total_spent"),
         F.count(F.lit(1)).cast(IntegerType()).alias("total_orders"),
@@ -81,7 +82,7 @@ def mart_customer_topn(star: Star, n: int = 10) -> DataFrame:
 
 def mart_time_topn(star: Star) -> DataFrame:
     """Monthly report over rows with a valid sale date, ordered by month."""
-    f = star["fact_sales"].join(
+    f = storeless_sales(star).join(
         star["dim_date"].select("sale_date", "sale_year", "sale_month"), "sale_date", "inner"
     )
     g = f.groupBy("sale_year", "sale_month").agg(
@@ -131,7 +132,7 @@ def mart_supplier_topn(star: Star, n: int = 5) -> DataFrame:
         .select("product_id", "product_price", "supplier_name", "country"),
         "lookup",
     )
-    f = star["fact_sales"].join(products, "product_id", "inner")
+    f = storeless_sales(star).join(products, "product_id", "inner")
     g = f.groupBy("supplier_name", "country").agg(
         F.sum("sale_total_price").alias("total_revenue"),
         F.sum("sale_quantity").cast(IntegerType()).alias("total_products_sold"),
@@ -163,7 +164,7 @@ def mart_quality_topn(star: Star) -> DataFrame:
         ),
         "lookup",
     )
-    f = star["fact_sales"].join(products, "product_id", "inner")
+    f = storeless_sales(star).join(products, "product_id", "inner")
     g = f.groupBy("product_name", "category", "brand", "rating", "reviews").agg(
         F.sum("sale_total_price").alias("total_revenue"),
         F.sum("sale_quantity").cast(IntegerType()).alias("total_quantity_sold"),

@@ -1,7 +1,7 @@
-"""Stored tables that are replaced as a whole.
+"""Stored tables that are replaced as a whole, or grow by whole batches of rows.
 
-A write puts new versions of some tables into folders of their own, beside the
-old ones, and then switches to all of them at once by adding a small list file.
+A write puts new rows of some tables into folders of their own, beside the old
+ones, and then switches to all of them at once by adding a small list file.
 Readers follow the newest list, so they see a table's old or new rows, never a
 mixture, and a failed write changes nothing.
 """
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.runtime import ensure_checkpoint_dir, run_parallel
 
-#: Folders that this process wrote, by store and table, oldest first.
-_made: dict[tuple[str, str], list[str]] = defaultdict(list)
+#: Folders of each version that this process wrote, by store and table, oldest first.
+_made: dict[tuple[str, str], list[list[str]]] = defaultdict(list)
 
 
 class Store:
@@ -35,8 +35,8 @@ class Store:
         names = [status.getPath().getName() for status in self._files.listStatus(folder)]
         return sorted(int(name) for name in names if name.isdigit())
 
-    def folders(self) -> dict[str, str]:
-        """The current folder of each table."""
+    def folders(self) -> dict[str, list[str]]:
+        """The current folders of each table."""
         lists = self._lists()
         if not lists:
             return {}
@@ -48,7 +48,7 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table. A reader keeps them while one more version is written."""
-        return self.spark.read.parquet(f"{self.root}/{self.folders()[table]}")
+        return self.spark.read.parquet(*[f"{self.root}/{folder}" for folder in self.folders()[table]])
 
     def replace(self, tables: dict[str, DataFrame], stages: list[list[str]] | None = None) -> dict[str, DataFrame]:
         """Write new versions of `tables`, switch to them together, and return them as stored.
@@ -57,6 +57,13 @@ class Store:
         tables of one stage are written at the same time. New rows may be derived
         from the current ones.
         """
+        return self._write(tables, stages, keep=False)
+
+    def append(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Add rows to `tables`, visible together, and return the added rows as stored. Rows already there aren't written again."""
+        return self._write(tables, None, keep=True)
+
+    def _write(self, tables: dict[str, DataFrame], stages: list[list[str]] | None, keep: bool) -> dict[str, DataFrame]:
         written = {table: f"{table}/{uuid.uuid4().hex}" for table in tables}
 
         def write(table: str) -> DataFrame:
@@ -67,28 +74,32 @@ class Store:
         rows = {}
         for stage in stages or [list(tables)]:
             rows |= run_parallel({table: (lambda table=table: write(table)) for table in stage})
-        self._switch(written)
+        current = self._switch(written, keep)
         for table, folder in written.items():
             made = _made[self.root, table]
-            made.append(folder)
-            # The version before stays for its readers; older ones of this process go.
+            own = {f for version in made for f in version} | {folder}
+            made.append([f for f in current[table] if f in own])
+            # The version before stays for its readers; what only older ones of this process hold goes.
             while len(made) > 2:
-                self._files.delete(self._path(f"{self.root}/{made.pop(0)}"), True)
+                for old in set(made.pop(0)).difference(*made):
+                    self._files.delete(self._path(f"{self.root}/{old}"), True)
         return rows
 
-    def _switch(self, written: dict[str, str]) -> None:
-        """Add a list in which `written` replaces what the newest one says."""
+    def _switch(self, written: dict[str, str], keep: bool) -> dict[str, list[str]]:
+        """Add a list in which `written` replaces what the newest one says, or is added to it, and return the list."""
         draft = self._path(f"{self.root}/_drafts/{uuid.uuid4().hex}")
         while True:
             number = max(self._lists(), default=0) + 1
+            old = self.folders()
+            new = old | {table: [*(old.get(table, []) if keep else []), folder] for table, folder in written.items()}
             stream = self._files.create(draft, True)
-            stream.write(bytearray(json.dumps(self.folders() | written).encode()))
+            stream.write(bytearray(json.dumps(new).encode()))
             stream.close()
             final = self._path(f"{self.root}/_lists/{number}")
             self._files.mkdirs(final.getParent())
             # Another writer may have added this list meanwhile; then its tables count too.
             if not self._files.exists(final) and self._files.rename(draft, final):
-                return
+                return new
 
 
 def table_store(spark: SparkSession, name: str) -> Store:
