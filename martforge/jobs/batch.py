@@ -21,7 +21,7 @@ from martforge.operators.keys import (
     name_lookup,
     upsert_latest,
 )
-from martforge.plans import analytics, audit, customers, marts, running_totals, star as starplan
+from martforge.plans import analytics, audit, cube as cubes, customers, marts, running_totals, star as starplan
 from martforge.plans.batch_load import load_batch
 from martforge.runtime import stored, work_dir
 from martforge.schemas import COUNTRY_ROLES, RAW_ORDER
@@ -33,11 +33,11 @@ from martforge.store import Store, table_store
 # --------------------------------------------------------------------------
 
 
-def batch_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def batch_star(spark: SparkSession, base_dir: str) -> starplan.Tables:
     return starplan.batch_star(read_raw(spark, base_dir))
 
 
-def federated_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def federated_star(spark: SparkSession, base_dir: str) -> starplan.Tables:
     return starplan.federated_star(read_raw(spark, base_dir), read_raw_second(spark, base_dir))
 
 
@@ -400,7 +400,7 @@ STAR_TABLES = [
 def stored_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """Replace the stored star of the main source. Its fact rows carry their export file, by which they can be withdrawn."""
     s = batch_star(spark, base_dir)
-    tables = {t: s[t] for t in STAR_TABLES}
+    tables = s.together(STAR_TABLES[:-1])
     tables["fact_sales"] = starplan.fact_sales(read_raw(spark, base_dir), s["dim_store"], keep=["source_file"])
     return table_store(spark, "star").replace(tables, [STAR_TABLES[:3], STAR_TABLES[3:8], STAR_TABLES[8:]])
 
@@ -428,22 +428,8 @@ def snowflake_sales_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def federated_star_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     from martforge.plans.topn import topn_reports
 
-    s = federated_star(spark, base_dir)
-    tables = {
-        t: s[t]
-        for t in [
-            "dim_country",
-            "dim_category",
-            "dim_brand",
-            "dim_customer",
-            "dim_seller",
-            "dim_supplier",
-            "dim_product",
-            "dim_store",
-            "dim_date",
-            "fact_sales",
-        ]
-    }
+    stars = federated_star(spark, base_dir)
+    tables = stars.together([name for name in stars.builders if name != "fact_measures"])
     stages = [
         ["dim_country", "dim_category", "dim_brand", "dim_date"],
         ["dim_customer", "dim_seller", "dim_supplier", "dim_store"],
@@ -454,6 +440,13 @@ def federated_star_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.table_counts(stored_star).unionByName(write_tables(spark, topn_reports(stored_star), "federated-reports"))
 
 
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the stored totals of each combination of year, category, customer country and store country, over both systems."""
+    sales = starplan.federated_rows(read_raw(spark, base_dir), read_raw_second(spark, base_dir))
+    cube = cubes.sales_cube(sales.withColumn("sale_year", F.year("sale_date_parsed")))
+    return table_store(spark, "cube").replace({"sales_cube": cube})["sales_cube"]
+
+
 # --------------------------------------------------------------------------
 # Audits and reconciliation
 # --------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from martforge.plans.audit import table_counts
 from martforge.runtime import work_dir
 from martforge.sources.tables import read_raw, read_topic_log
 from martforge.store import Store, table_store
-from martforge.streaming import history, live_totals, star_stream, topic
+from martforge.streaming import gaps, history, live_totals, star_stream, topic
 
 # Number of landed files, i.e. micro-batches, a topic log is replayed in.
 REPLAY_BATCHES = 2
@@ -291,3 +291,9 @@ def stream_reports_live(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """All versions of each customer's contact data with their periods of validity."""
     return history.extend_history(Store(spark, work_dir(spark, "customer-history")), read_topic_log(spark, base_dir))
+
+
+def lost_sales_in_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranges of sale numbers that no counted message carries, with the times between which they were due."""
+    counted = topic.typed_messages(read_topic_log(spark, base_dir)).where("reason is null")
+    return gaps.missing_ranges(counted.select(F.col("global_sale_id").cast("long").alias("sale_id"), F.col("kafka_ts").alias("sent")))

@@ -18,7 +18,8 @@ numbering and the storing of lookups run Spark jobs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql.types import DoubleType, LongType
 from martforge.functions.clean import parse_mdy, present
 from martforge.operators.joins import resolve_id
 from martforge.operators.keys import dense_row_number, first_per_key, name_lookup
-from martforge.runtime import stored
+from martforge.runtime import run_parallel, stored
 from martforge.schemas import (
     COUNTRY_ROLES,
     MAIN_SYSTEM,
@@ -213,16 +214,23 @@ def fact_measures(raw: DataFrame) -> DataFrame:
 
 
 class Tables(dict):
-    """Tables of a star by name, each built when it is first asked for."""
+    """Tables of a star by name, each built once, when it is first asked for."""
 
     def __init__(self, builders: dict[str, Callable[[Tables], DataFrame]]):
         super().__init__()
         self.builders = builders
+        self._locks = {name: Lock() for name in builders}
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = self.builders[name](self)
+        with self._locks[name]:
+            if name not in self:
+                self[name] = self.builders[name](self)
         return self[name]
 
+    def together(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """These tables; those that don't need each other are built at the same time."""
+        return run_parallel({name: (lambda name=name: self[name]) for name in names})
+
 
 def batch_star(raw: DataFrame) -> Tables:
     """The star of the main source: three lookups, five dimensions, one fact."""

@@ -1,9 +1,15 @@
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.jobs import batch, reports
 from martforge.plans import sinks
+from martforge.plans.batch_load import BY_ID, NAMED, load_batch
+from martforge.plans.star import SNOWFLAKE_LOOKUPS, snowflake_star
+from martforge.sources.tables import read_raw
 from martforge.store import Store, table_store
 
+ID_OF = {"fact_sales": "sale_id"} | {t: id_col for t, (_, id_col, _) in SNOWFLAKE_LOOKUPS.items()} | {t: id_col for t, (_, _, id_col) in NAMED.items()} | {t: key for t, (_, key, _) in BY_ID.items()}
+
 
 def rows_of(df):
     return sorted(map(tuple, df.collect()), key=str)
@@ -27,6 +33,47 @@ def test_replace_switches_all_tables_together(spark, tmp_path):
     assert rows_of(Store(spark, str(tmp_path / "store")).read("a")) == [(7,)]
 
 
+def test_appended_rows_leave_the_old_files_in_place(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    frame = lambda *values: spark.createDataFrame([(v,) for v in values], "v int")
+    store.replace({"a": frame(1), "b": frame(9)})
+    first = store.folders()["a"]
+    for value in (2, 3, 4):
+        assert rows_of(store.append({"a": frame(value)})["a"]) == [(value,)]
+    assert store.folders()["a"][:1] == first and rows_of(store.read("a")) == [(1,), (2,), (3,), (4,)]
+    reader = store.read("a")
+    store.replace({"a": frame(5)})
+    assert rows_of(reader) == [(1,), (2,), (3,), (4,)] and rows_of(store.read("a")) == [(5,)]
+    store.replace({"a": frame(6)})
+    assert not (tmp_path / "store" / first[0]).exists() and rows_of(store.read("b")) == [(9,)]
+
+
+def test_loaded_batch_adds_rows_and_changes_none(spark, sf0001, tmp_path):
+    """Sale rows of one file, then some of the others with made-up changes to known customers."""
+    raw = read_raw(spark, sf0001)
+    name = raw.agg({"source_file": "min"}).first()[0]
+    old, new = raw.where(raw.source_file == name), raw.where(raw.source_file != name).limit(300).withColumn("customer_email", F.lit("new@example.org"))
+    store = Store(spark, str(tmp_path / "star"))
+    store.replace(snowflake_star(old))
+    tables = list(store.folders())
+    before = {table: rows_of(store.read(table)) for table in tables}
+    added = load_batch(store, new)
+    for table in tables:
+        now = rows_of(store.read(table))
+        assert now == sorted(before[table] + rows_of(added[table]), key=str)
+        ids = [row[store.read(table).columns.index(ID_OF[table])] for row in now]
+        assert len(set(ids)) == len(ids)
+    assert len(added["fact_sales"].collect()) == 300
+    assert sorted(r.sale_id for r in store.read("fact_sales").collect()) == list(range(1, old.count() + 301))
+    known = {r.sale_customer_id for r in old.collect()}
+    customers = added["dim_customer"].collect()
+    assert {r.customer_id for r in customers} == {r.sale_customer_id for r in new.collect()} - known - {None}
+    countries = {r.country_id: r.country_name for r in store.read("dim_country").collect()}
+    assert all((countries.get(r.country_id) or "") == (r.customer_country or "") for r in customers)
+    again = load_batch(store, new)
+    assert {table for table in tables if again[table].count()} == {"fact_sales"}
+
+
 def test_keys_that_left_the_mart_are_deleted(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     hashes = lambda *rows: spark.createDataFrame(rows, "hash_key string, field string, value string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martforge.schemas import TOPIC_SCHEMA
 from martforge.store import Store
-from martforge.streaming import history, live_totals, star_stream, topic
+from martforge.streaming import gaps, history, live_totals, star_stream, topic
 
 
 def message(offset, sale, customer=1, email="a@example.org", date="1/2/2024", price="10.00", product=5, minute=None, key=None):
@@ -109,3 +109,13 @@ def test_history_is_the_same_in_one_run_and_in_several(spark, tmp_path):
     for some in (rows[4:6], rows[6:], rows[1:4], rows[:1]):
         last = history.extend_history(store, frame(some))
     assert said(last) == wanted
+
+
+@pytest.mark.parametrize("block", [1 << 20, 3])
+def test_ranges_of_lost_sales_shrink_when_they_arrive(spark, block):
+    at = lambda minute: datetime.datetime(2024, 1, 1, 0, minute)
+    lost = lambda *rows: sorted(map(tuple, gaps.missing_ranges(spark.createDataFrame(rows, "sale_id long, sent timestamp"), block).collect()))
+    rows = [(3, at(1)), (4, at(2)), (4, at(9)), (12, at(5)), (13, at(6)), (0, at(0)), (-5, at(0)), (None, at(0))]
+    assert lost(*rows) == [(1, 2, 2, None, at(1)), (5, 11, 7, at(2), at(5))]
+    assert lost(*rows, (7, at(20)), (1, at(21)), (2, at(22))) == [(5, 6, 2, at(2), at(20)), (8, 11, 4, at(20), at(5))]
+    assert lost((0, at(0)), (None, at(0))) == []
