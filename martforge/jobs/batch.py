@@ -23,6 +23,7 @@ from martforge.operators.keys import (
 )
 from martforge.plans import analytics, audit, cube as cubes, customers, marts, running_totals, star as starplan
 from martforge.plans.batch_load import load_batch
+from martforge.plans.unified_names import unify
 from martforge.runtime import stored, work_dir
 from martforge.schemas import COUNTRY_ROLES, RAW_ORDER
 from martforge.sources.tables import conform_raw, read_raw, read_raw_second
@@ -372,14 +373,24 @@ LOADED_KEYS = {
 }
 
 
+def _second_as_main(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The second system's sales with the main system's columns and types."""
+    return conform_raw(read_raw_second(spark, base_dir).withColumn("source_file", F.lit(None)))
+
+
 def incremental_dim_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the second system's sales into the stored snowflake star of the first, and list the keys added to each table."""
     _stored_snowflake(spark, base_dir)
-    batch = conform_raw(read_raw_second(spark, base_dir).withColumn("source_file", F.lit(None)))
-    added = load_batch(table_store(spark, "snowflake"), batch)
+    added = load_batch(table_store(spark, "snowflake"), _second_as_main(spark, base_dir))
     return audit._union([added[table].select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key")) for table, key in LOADED_KEYS.items()])
 
 
+def unified_lookup_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leave one lookup row for each real name in the stored snowflake star of both systems, and list all spellings with their standard."""
+    incremental_dim_load(spark, base_dir)
+    return unify(table_store(spark, "snowflake"), read_raw(spark, base_dir).unionByName(_second_as_main(spark, base_dir)))
+
+
 # --------------------------------------------------------------------------
 # Star, snowflake and federated builds written as tables
 # --------------------------------------------------------------------------

@@ -1,5 +1,5 @@
 WITH objects AS (
-  SELECT kafka_ts, json_extract_string(value, '$.global_sale_id') AS number FROM sale_stream
+  SELECT kafka_ts::TIMESTAMP AS kafka_ts, json_extract_string(value, '$.global_sale_id') AS number FROM sale_stream
   WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
 ), arrived AS (
   SELECT CASE WHEN regexp_full_match(number, '[+-]?[0-9]+') THEN TRY_CAST(number AS BIGINT) END AS sale_id, min(kafka_ts) AS sent FROM objects GROUP BY 1

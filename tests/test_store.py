@@ -1,10 +1,13 @@
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martforge.jobs import batch, reports
 from martforge.plans import sinks
 from martforge.plans.batch_load import BY_ID, NAMED, load_batch
 from martforge.plans.star import SNOWFLAKE_LOOKUPS, snowflake_star
+from martforge.plans.unified_names import unify
+from martforge.runtime import stored
 from martforge.sources.tables import read_raw
 from martforge.store import Store, table_store
 
@@ -74,6 +77,24 @@ def test_loaded_batch_adds_rows_and_changes_none(spark, sf0001, tmp_path):
     assert {table for table in tables if again[table].count()} == {"fact_sales"}
 
 
+def test_lookups_keep_one_row_a_name(spark, sf0001, tmp_path):
+    """A few sale rows with made-up spellings of countries and brands."""
+    spellings = ["Chad", "chad ", "CHAD", "chad ", "Perú", "Peru", " \t", ""]
+    some = read_raw(spark, sf0001).orderBy("source_file", "id").limit(len(spellings)).withColumn("id", F.monotonically_increasing_id().cast("int"))
+    country = F.element_at(F.array(*map(F.lit, spellings)), (F.row_number().over(Window.orderBy("source_file", "id"))).cast("int"))
+    raw = some.select(*[c for c in some.columns if not c.endswith("_country")], country.alias("customer_country"), *[F.lit(None).cast("string").alias(f"{c}_country") for c in ("seller", "store", "supplier")])
+    raw = stored(raw.withColumn("sale_customer_id", F.col("id").cast("long")), "made-up-sales")
+    store = Store(spark, str(tmp_path / "star"))
+    store.replace(snowflake_star(raw))
+    for _ in range(2):
+        names = unify(store, raw).where("lookup = 'country'").select("spelling", "uses", "standard_name")
+        assert rows_of(names) == sorted([("Chad", 1, "chad "), ("chad ", 2, "chad "), ("CHAD", 1, "chad "), ("Perú", 1, "Perú"), ("Peru", 1, "Peru")], key=str)
+        countries = {r.country_id: r.country_name for r in store.read("dim_country").collect()}
+        assert sorted(countries.values()) == ["Peru", "Perú", "chad "]
+        pointed = sorted(str(countries.get(r.country_id)) for r in store.read("dim_customer").collect())
+        assert pointed == ["None", "None", "Peru", "Perú", *["chad "] * 4]
+
+
 def test_keys_that_left_the_mart_are_deleted(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     hashes = lambda *rows: spark.createDataFrame(rows, "hash_key string, field string, value string")
