@@ -19,6 +19,8 @@ JOB_NAMES = {
 # numbers as a set (1..n) and the other columns are compared.
 OPEN_NUMBERING = {
     "fact_sales_snowflake": "sale_id",
+    "fact_sales_federated": "sale_id",
+    "federated_union": "sale_id",
 }
 
 
