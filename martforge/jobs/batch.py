@@ -23,6 +23,7 @@ from martforge.operators.keys import (
 )
 from martforge.plans import analytics, audit, cube as cubes, customers, marts, running_totals, star as starplan
 from martforge.plans.batch_load import load_batch
+from martforge.plans.companions import companions
 from martforge.plans.unified_names import unify
 from martforge.runtime import stored, work_dir
 from martforge.schemas import COUNTRY_ROLES, RAW_ORDER
@@ -451,6 +452,12 @@ def federated_star_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.table_counts(stored_star).unionByName(write_tables(spark, topn_reports(stored_star), "federated-reports"))
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five products that share most customers with each product, over both systems."""
+    sales = [rows.select("sale_customer_id", "sale_product_id") for rows in (read_raw(spark, base_dir), read_raw_second(spark, base_dir))]
+    return companions(sales[0].unionByName(sales[1]))
+
+
 def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the stored totals of each combination of year, category, customer country and store country, over both systems."""
     sales = starplan.federated_rows(read_raw(spark, base_dir), read_raw_second(spark, base_dir))

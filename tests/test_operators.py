@@ -3,6 +3,7 @@
 import datetime
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
@@ -18,6 +19,7 @@ from martforge.operators.keys import (
     upsert_latest,
 )
 from martforge.plans import marts
+from martforge.plans.companions import companions
 from martforge.plans.sinks import value_text
 
 
@@ -155,3 +157,15 @@ def test_gapless_months_empty_without_dated_sales(spark):
         [(None, 1, decimal.Decimal("1.00"))], "sale_date date, sale_quantity int, sale_total_price decimal(12,2)"
     )
     assert marts.mart_time_gapless({"fact_sales": fact}).count() == 0
+
+
+@pytest.mark.parametrize("block", [1000, 3])
+def test_companions_with_a_customer_who_bought_everything(spark, block):
+    rows = [(1, p) for p in range(20)] * 2 + [(2, 0), (2, 1), (3, 1), (3, 2), (None, 1), (4, None), (5, 77)]
+    buyers = {p: {c for c, q in rows if q == p and c is not None} for p in range(20)}
+    expected = set()
+    for p in buyers:
+        others = sorted((-len(buyers[p] & buyers[q]) / len(buyers[p] | buyers[q]), q) for q in buyers if q != p)
+        expected |= {(p, k + 1, q, len(buyers[p] & buyers[q]), -share) for k, (share, q) in enumerate(others[:5])}
+    found = companions(spark.createDataFrame(rows, "sale_customer_id long, sale_product_id long"), block=block).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
