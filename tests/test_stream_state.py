@@ -119,3 +119,15 @@ def test_ranges_of_lost_sales_shrink_when_they_arrive(spark, block):
     assert lost(*rows) == [(1, 2, 2, None, at(1)), (5, 11, 7, at(2), at(5))]
     assert lost(*rows, (7, at(20)), (1, at(21)), (2, at(22))) == [(5, 6, 2, at(2), at(20)), (8, 11, 4, at(20), at(5))]
     assert lost((0, at(0)), (None, at(0))) == []
+
+
+def test_a_longer_topic_lands_in_more_files_not_larger_ones(spark, tmp_path):
+    log = spark.createDataFrame([message(k, str(k), minute=0) for k in range(40)], TOPIC_SCHEMA)
+    folder, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    per_batch = topic.land_topic_log(log, folder, 2, file_rows=5)
+    files = spark.read.parquet(folder).groupBy(F.input_file_name()).agg(F.count("*"), F.max("kafka_offset") - F.min("kafka_offset")).collect()
+    assert per_batch == 4 and len(files) == 8
+    assert all(rows < 10 and span == rows - 1 for _, rows, span in files)
+    star_stream.run_star_stream(topic.read_topic_files(spark, folder, per_batch), out, out + "/_checkpoint", tables=FACT)
+    assert star_stream.current_table(spark, out, "fact_sales").count() == 40
+    assert spark.read.parquet(f"{out}/_counts").select("batch").distinct().count() == 2
