@@ -2,6 +2,7 @@
 
 import datetime
 import decimal
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from martforge.operators.keys import (
     name_lookup,
     upsert_latest,
 )
-from martforge.plans import marts
+from martforge.plans import cube, marts
 from martforge.plans.companions import companions
 from martforge.plans.sinks import value_text
 
@@ -169,3 +170,24 @@ def test_companions_with_a_customer_who_bought_everything(spark, block):
         expected |= {(p, k + 1, q, len(buyers[p] & buyers[q]), -share) for k, (share, q) in enumerate(others[:5])}
     found = companions(spark.createDataFrame(rows, "sale_customer_id long, sale_product_id long"), block=block).collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_cube_counts_each_customer_once_and_copies_no_customer_rows(spark, monkeypatch):
+    # Made-up sales: repeated, missing and shared customers, missing and empty values.
+    monkeypatch.setattr(cube, "TASK_ROWS", 5)
+    dims = ["a", "b", "c", "d"]
+    rows = [(k % 3 or None, "xy"[k % 2], ["", None, "z"][k % 7 % 3], k % 5 % 2, [None, 1, 2, 3][k * k % 11 % 4], k if k % 4 else None) for k in range(60)]
+    sales = spark.createDataFrame(rows, "a int, b string, c string, d int, sale_customer_id long, sale_total_price int")
+    result = cube.sales_cube(sales, dims)
+    wanted = {}
+    for size in range(5):
+        for subset in itertools.combinations(range(4), size):
+            for row in rows:
+                key = (",".join(dims[i] for i in subset), *[row[i] if i in subset else None for i in range(4)])
+                wanted.setdefault(key, []).append(row)
+    wanted = {key: (len(some), sum(r[5] or 0 for r in some), len({r[4] for r in some} - {None})) for key, some in wanted.items()}
+    got = result.collect()
+    assert len(got) == len(wanted)
+    assert {tuple(r)[:5]: tuple(r)[5:] for r in got} == wanted
+    copies = [line for line in result._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Expand" in line]
+    assert copies and not any("sale_customer_id" in line for line in copies)
