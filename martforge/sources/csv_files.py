@@ -34,6 +34,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Most rows in a written file.
+FILE_ROWS = 100_000
+
 
 def read_csv_text(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
     """All records of the CSV files under `path` as text by position, headers included, with their file name.
@@ -126,9 +129,13 @@ def quarantine_report(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV files with a header; text round-trips unchanged."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write rows as CSV files with a header; text round-trips unchanged.
+
+    Fields may span lines, so a file is read by one task; longer tables take more
+    files, not larger ones.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

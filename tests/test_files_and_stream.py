@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martforge.plans import sinks
 from martforge.schemas import SOURCE_COLUMNS
 from martforge.sources import csv_files
+from martforge.sources.tables import read_raw
 from martforge.streaming import star_stream, topic
 
 
@@ -59,6 +60,14 @@ def test_columns_follow_the_header_of_their_file(spark):
     assert quarantine.count() == 0
 
 
+def test_a_longer_table_takes_more_csv_files(spark, sf0001, tmp_path):
+    raw = read_raw(spark, sf0001).where("id <= 50").coalesce(1)
+    csv_files.write_csv(raw, str(tmp_path / "csv"), file_rows=20)
+    back = csv_files.read_raw_csv(spark, str(tmp_path / "csv"))
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 20 and sum(sizes) == raw.count() > 20
+
+
 def test_stored_order_is_read_from_the_files(spark, tmp_path):
     rows = spark.createDataFrame([(3,), (1,), (2,)], "v int").coalesce(1)
     rows.write.parquet(str(tmp_path / "unsorted"))
@@ -149,8 +158,6 @@ def test_compacted_snapshot_reads_like_the_changelog(spark):
 
 
 def test_rows_to_messages_round_trip(spark, sf0001):
-    from martforge.sources.tables import read_raw
-
     raw = read_raw(spark, sf0001)
     msgs = topic.rows_to_messages(raw)
     decoded = msgs.select(F.from_json("value", topic.MESSAGE_SCHEMA).alias("m")).select("m.*").drop("global_sale_id")
